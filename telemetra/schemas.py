@@ -7,9 +7,43 @@ instead of silently changing column types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+# Column types used by the flat record layouts below.
+_TYPES = {
+    "string": StringType(),
+    "binary": BinaryType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "timestamp": TimestampType(),
+    "array<double>": ArrayType(DoubleType()),
+    "array<string>": ArrayType(StringType()),
+}
+
+
+def _flat(columns: str) -> StructType:
+    """A flat schema from 'name type, name type, ...' using the types above."""
+    fields = []
+    for item in columns.split(","):
+        name, kind = item.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
 
-ENVELOPE = StructType.fromDDL(
+
+ENVELOPE = _flat(
     "event_id string, schema_version string, event_type string, device_id string, "
     "sensor_type string, session_id string, sensor_timestamp_ms bigint, "
     "ingest_timestamp_ms bigint, payload binary"
@@ -25,44 +59,44 @@ ENVELOPE_TEXT_FIELDS = (
 )
 ENVELOPE_CLOCK_FIELDS = ("sensor_timestamp_ms", "ingest_timestamp_ms")
 
-MESSAGE = StructType.fromDDL(
+MESSAGE = _flat(
     "topic string, partition int, offset bigint, msg_ts timestamp, msg_key binary, "
     "content_type string, value binary"
 )
 
-READING = StructType.fromDDL(
+READING = _flat(
     "event_id string, device_id string, sensor_type string, timestamp_ms bigint, value double"
 )
 
-SESSION_FEATURE = StructType.fromDDL(
+SESSION_FEATURE = _flat(
     "device_id string, session_id string, sensor_type string, start_ts_ms bigint, "
     "end_ts_ms bigint, duration_ms bigint, count bigint, mean_payload_bytes double, "
     "std_payload_bytes double, peak_payload_bytes bigint, impulse_payload_bytes double, "
     "contact_ratio double, loading_rate double, feature_schema_version string"
 )
 
-WINDOW_FEATURE = StructType.fromDDL(
+WINDOW_FEATURE = _flat(
     "device_id string, sensor_type string, window_start_ms bigint, window_end_ms bigint, "
     "window_size_ms bigint, count bigint, mean_value double, feature_schema_version string"
 )
 
-REQUEST = StructType.fromDDL(
+REQUEST = _flat(
     "device_id string, session_id string, sensor_type string, start_ts_ms bigint, "
     "end_ts_ms bigint, feature_schema_version string, features array<double>"
 )
 
-RESULT = StructType.fromDDL(
+RESULT = _flat(
     "event_id string, device_id string, session_id string, sensor_type string, "
     "model_version string, label string, score double, start_ts_ms bigint, end_ts_ms bigint"
 )
 
-ALERT = StructType.fromDDL(
+ALERT = _flat(
     "event_id string, device_id string, session_id string, sensor_type string, "
     "model_version string, label string, score double, threshold double, "
     "start_ts_ms bigint, end_ts_ms bigint"
 )
 
-RAW_ROW = StructType.fromDDL(
+RAW_ROW = _flat(
     "event_id string, schema_version string, event_type string, device_id string, "
     "sensor_type string, session_id string, sensor_timestamp_ms bigint, "
     "ingest_timestamp_ms bigint, payload_encoding string, payload_content_type string, "
@@ -70,7 +104,7 @@ RAW_ROW = StructType.fromDDL(
 )
 
 # Stored tables, as laid out at rest.
-RAW_ARCHIVE = StructType.fromDDL(
+RAW_ARCHIVE = _flat(
     "event_id string, schema_version string, event_type string, device_id string, "
     "sensor_type string, session_id string, sensor_timestamp_ms bigint, "
     "ingest_timestamp_ms bigint, payload_encoding string, payload_content_type string, "
@@ -78,9 +112,9 @@ RAW_ARCHIVE = StructType.fromDDL(
 )
 
 # The raw table before the envelope columns were added.
-RAW_ARCHIVE_V1 = StructType.fromDDL("event_id string, ts timestamp, source string, payload string")
+RAW_ARCHIVE_V1 = _flat("event_id string, ts timestamp, source string, payload string")
 
-SESSION_ROWS = StructType.fromDDL(
+SESSION_ROWS = _flat(
     "event_id string, device_id string, session_id string, sensor_type string, "
     "start_ts_ms bigint, end_ts_ms bigint, duration_ms bigint, count bigint, "
     "mean_payload_bytes double, std_payload_bytes double, peak_payload_bytes bigint, "
@@ -88,49 +122,61 @@ SESSION_ROWS = StructType.fromDDL(
     "feature_schema_version string, inserted_at timestamp"
 )
 
-RESULT_ROWS = StructType.fromDDL(
+RESULT_ROWS = _flat(
     "event_id string, device_id string, session_id string, sensor_type string, "
     "model_version string, label string, score double, start_ts_ms bigint, "
     "end_ts_ms bigint, created_at timestamp"
 )
 
-ALERT_ROWS = StructType.fromDDL(
+ALERT_ROWS = _flat(
     "event_id string, device_id string, session_id string, sensor_type string, "
     "model_version string, label string, score double, threshold double, "
     "start_ts_ms bigint, end_ts_ms bigint, created_at timestamp"
 )
 
-WINDOW_ROWS = StructType.fromDDL(
+WINDOW_ROWS = _flat(
     "event_id string, device_id string, sensor_type string, window_start_ms bigint, "
     "window_end_ms bigint, window_size_ms bigint, count bigint, mean_value double, "
     "feature_schema_version string, inserted_at timestamp"
 )
 
-DEVICES = StructType.fromDDL(
+DEVICES = _flat(
     "id string, location string, sensors string, status string, updated_at timestamp"
 )
 
-DEVICE_EDITS = StructType.fromDDL(
+DEVICE_EDITS = _flat(
     "id string, location string, sensors string, status string, edited_at timestamp"
 )
 
-PROFILES = StructType.fromDDL(
-    "device_id string, agent_type string, allowed_sensor_types array<string>, "
-    "upload_policy struct<min_batch_size:int, max_batch_size:int, flush_interval_ms:bigint>"
-)
+PROFILES = StructType([
+    StructField("device_id", StringType(), True),
+    StructField("agent_type", StringType(), True),
+    StructField("allowed_sensor_types", ArrayType(StringType()), True),
+    StructField("upload_policy", StructType([
+        StructField("min_batch_size", IntegerType(), True),
+        StructField("max_batch_size", IntegerType(), True),
+        StructField("flush_interval_ms", LongType(), True),
+    ]), True),
+])
 
-INSPECTOR = StructType.fromDDL(
+INSPECTOR = _flat(
     "id string, topic string, event_type string, device_id string, timestamp timestamp, "
     "size_bytes bigint, size string, summary string, payload string, source string"
 )
 
-WRITE_DEAD_LETTER = StructType.fromDDL(
+WRITE_DEAD_LETTER = _flat(
     "original_topic string, error string, timestamp string, payload string"
 )
 
-ALERT_DEAD_LETTER = StructType.fromDDL(
-    "error string, kafka struct<topic:string, partition:int, offset:bigint>, payload string"
-)
+ALERT_DEAD_LETTER = StructType([
+    StructField("error", StringType(), True),
+    StructField("kafka", StructType([
+        StructField("topic", StringType(), True),
+        StructField("partition", IntegerType(), True),
+        StructField("offset", LongType(), True),
+    ]), True),
+    StructField("payload", StringType(), True),
+])
 
 # Stored tables by name, with the column that carries each row's insert time.
 TABLES = {
