@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.core import event_time_ms
 from telemetra.functions.payload import reading_value
 from telemetra.functions.text import strip
-from telemetra.plans_support import broadcast_if_small
+from telemetra.plans_support import broadcast_if_small, materialize
 
 HOUR_MS = 3_600_000
 
@@ -69,7 +69,9 @@ def watermark_lateness(frames: DataFrame, lag_ms: int = 5000, partitions: int |
     t = event_time_ms()
     rows = frames.select("device_id", "event_id", "ingest_timestamp_ms", t.alias("t"))
     arrival = [F.col("ingest_timestamp_ms"), F.col("event_id"), F.col("t")]
-    ranged = rows.repartitionByRange(n, *arrival).withColumn("range_id", F.spark_partition_id())
+    # Stored once so the per-range scan and the per-range maxima see the same ranges.
+    ranged = materialize(
+        rows.repartitionByRange(n, *arrival).withColumn("range_id", F.spark_partition_id()))
     in_range = Window.partitionBy("range_id").orderBy(*arrival).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("local_prev", F.max("t").over(in_range))

@@ -30,6 +30,19 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored rows.
+
+    Used where several branches must see the very same partitioning of a
+    result (a sampled range partitioning is otherwise re-sampled per branch),
+    and to cut long lineage so a lost executor recomputes from stored data.
+    """
+    from telemetra.runtime import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_rank(df: DataFrame, order: list, name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based rank over a total ``order`` without funnelling rows through one task.
@@ -43,7 +56,8 @@ def global_rank(df: DataFrame, order: list, name: str = "position",
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(
+        df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
