@@ -92,4 +92,7 @@ def _decode_envelopes(values: pa.Array) -> pa.Array:
 
 def decode_envelope(value: Column) -> Column:
     """Struct ``ok, error`` plus the nine envelope fields (null unless ``ok``)."""
+    from telemetra.runtime import ship_package
+
+    ship_package()
     return _decode_envelopes(value)

@@ -77,6 +77,9 @@ def _byte_stats_arrow(payload: pa.Array) -> pa.Array:
 
 def byte_stats(payload: Column) -> Column:
     """Struct of samples, sample_sum, sample_sq_sum, peak and nonzero; all 0 when empty."""
+    from telemetra.runtime import ship_package
+
+    ship_package()
     return _byte_stats_arrow(payload)
 
 
@@ -137,7 +140,8 @@ def reading_value(payload: Column) -> Column:
     """
     text = strip(utf8_text(payload))
     first = F.substring(text, 1, 1)
-    doc = F.try_parse_json(text)
+    # Parse only text that starts like JSON; binary samples never reach the parser.
+    doc = F.when(first.isin("{", "[", '"'), F.try_parse_json(text))
 
     def field(path: str) -> Column:
         return _numeric(F.try_variant_get(doc, path, "string"))

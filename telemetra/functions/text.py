@@ -2,7 +2,7 @@
 
 Spark's ``trim`` removes only spaces, while the stored data is cleaned of
 every control character up to U+0020 (tabs, newlines, NUL).  ``strip``
-implements that rule with a regular expression so it stays JVM-side.
+implements that rule with ``btrim`` over that character set, JVM-side.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Every character up to U+0020: the set stripped from both ends of text.
+_CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 
 def strip(col: Column) -> Column:
-    """Remove characters up to U+0020 from both ends."""
-    return F.regexp_replace(col, _EDGE_CONTROL, "")
+    """Remove characters up to U+0020 from both ends (one linear pass, no regex)."""
+    return F.btrim(col, F.lit(_CONTROL_AND_SPACE))
 
 
 def strip_py(text: str | None) -> str:
