@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from telemetra.functions.core import key_hash
 from telemetra.sensors import HEALTH_SENSORS
@@ -113,10 +116,6 @@ def score_with_model(requests: DataFrame, predict: Callable, model_version: str,
     array of class scores.  It runs on executors over Arrow batches.  The
     label is the first maximum's class; the score is that maximum.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     @pandas_udf("array<double>")
     def _predict(vectors: pd.Series) -> pd.Series:
         if len(vectors) == 0:
@@ -129,3 +128,36 @@ def score_with_model(requests: DataFrame, predict: Callable, model_version: str,
     score = F.array_max(F.col("_class_scores"))
     label = argmax_label(F.col("_class_scores"), labels)
     return inference_results(with_scores, score, label, model_version)
+
+
+def train_session_classifier(requests: DataFrame, labels: DataFrame,
+                             classes: Sequence[str] = CLASS_LABELS, max_iter: int = 100):
+    """Fit a multinomial logistic regression on labelled scoring requests (distributed).
+
+    ``labels`` carries the request key (device, session, sensor, start) and a
+    ``label``.  Returns a batch predictor for :func:`score_with_model`: a
+    function from a float32 matrix of vectors to class scores (softmax), holding
+    only the fitted coefficients, so it ships cheaply to the executors.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    key = ["device_id", "session_id", "sensor_type", "start_ts_ms"]
+    names = F.array(*[F.lit(c) for c in classes])
+    finite = F.forall("features", lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    train = (requests.join(labels.select(*key, "label"), key)
+             .filter(F.col("label").isin(list(classes)) & finite)
+             .select(array_to_vector("features").alias("x"),
+                     (F.array_position(names, F.col("label")) - 1).cast("double").alias("y")))
+    model = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial",
+                               maxIter=max_iter, standardization=True).fit(train)
+    weights = model.coefficientMatrix.toArray()
+    bias = model.interceptVector.toArray()
+
+    def predict(batch):
+        z = np.asarray(batch, dtype=np.float64) @ weights.T + bias
+        z -= z.max(axis=1, keepdims=True)
+        e = np.exp(z)
+        return e / e.sum(axis=1, keepdims=True)
+
+    return predict

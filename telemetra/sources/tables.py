@@ -57,3 +57,16 @@ def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     spark = df.sparkSession
     back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
+
+
+def read_widened_raw(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read raw-table files of the old four-column and the thirteen-column layout as one table.
+
+    The declared wide schema is applied to every file: columns a file lacks
+    read as null, so old rows gain null envelope columns and wide rows are
+    unchanged.
+    """
+    from telemetra import schemas as _schemas
+
+    wide = spark.read.schema(_schemas.RAW_ARCHIVE).parquet(*paths)
+    return wide.select(*[f.name for f in _schemas.RAW_ARCHIVE.fields if f.name != "ts"], "ts")
