@@ -16,6 +16,7 @@ from telemetra.functions.core import key_hash
 from telemetra.functions.text import any_contains_ci, human_size, utf8_text
 from telemetra.operators.dedup import latest_by_key
 from telemetra.operators.tables import SESSION_NATURAL_KEY, WINDOW_NATURAL_KEY
+from telemetra.plans_support import broadcast_if_counted_small
 
 INSPECTOR_COLUMNS = ("id", "topic", "event_type", "device_id", "timestamp", "size_bytes",
                      "size", "summary", "payload", "source")
@@ -68,6 +69,24 @@ def inspector(df: DataFrame, *, id: Column, topic: str, event_type: Column, devi
     )
 
 
+def search_latest(rows: DataFrame, key: list[str], order: list, match: Column,
+                  narrowed: bool = True) -> DataFrame:
+    """The table's read rule (newest row per key) applied only where the search can match.
+
+    A key can match only if one of its stored versions matches, so the keys
+    of matching versions are collected first; when their count proves them
+    small they are broadcast and only those keys' versions are deduplicated,
+    instead of shuffling the whole table (a large key set would cost a shuffle
+    of its own, so it is not used).  The search is applied again to the newest
+    versions, so the result equals dedup-then-search.
+    """
+    if narrowed:
+        keys, small = broadcast_if_counted_small(rows.filter(match).select(*key).distinct())
+        if small:
+            rows = rows.join(keys, on=key, how="left_semi")
+    return latest_by_key(rows, key, order).filter(match)
+
+
 def newest(df: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` newest rows by timestamp, ties by id ascending, with a 1-based position."""
     order = [F.col("timestamp").desc_nulls_last(), F.col("id").asc_nulls_first()]
@@ -96,8 +115,8 @@ def _json_object_doc(text: Column) -> Column:
 
 def raw_history(raw: DataFrame, search: str, limit: int) -> DataFrame:
     """Stored raw rows (newest per event id; ties: greatest payload) matching id or payload."""
-    rows = latest_by_key(raw, ["event_id"], ["ts", "payload"])
-    rows = rows.filter(any_contains_ci([F.col("event_id"), F.col("payload")], search))
+    match = any_contains_ci([F.col("event_id"), F.col("payload")], search)
+    rows = search_latest(raw, ["event_id"], ["ts", "payload"], match, search != "")
     doc = _json_object_doc(F.col("payload"))
     etype = _string_field(doc, "event_type")
     dev = _string_field(doc, "device_id")
@@ -117,9 +136,10 @@ def _store_summary(event_type: str) -> Column:
 
 
 def session_history(sessions: DataFrame, search: str, limit: int) -> DataFrame:
-    rows = latest_by_key(sessions, list(SESSION_NATURAL_KEY), ["inserted_at", "event_id"])
-    rows = rows.filter(any_contains_ci(
-        [F.col(c) for c in ("event_id", "device_id", "session_id", "sensor_type")], search))
+    match = any_contains_ci(
+        [F.col(c) for c in ("event_id", "device_id", "session_id", "sensor_type")], search)
+    rows = search_latest(sessions, list(SESSION_NATURAL_KEY), ["inserted_at", "event_id"], match,
+                         search != "")
     topic, etype = TABLE_TOPICS["session_rows"]
     shaped = inspector(
         rows, id=F.col("event_id"), topic=topic, event_type=F.lit(etype),
@@ -132,10 +152,10 @@ def session_history(sessions: DataFrame, search: str, limit: int) -> DataFrame:
 
 
 def result_history(results: DataFrame, search: str, limit: int) -> DataFrame:
-    rows = latest_by_key(results, ["event_id"], ["created_at", "label"])
-    rows = rows.filter(any_contains_ci(
+    match = any_contains_ci(
         [F.col(c) for c in ("event_id", "device_id", "session_id", "label", "model_version")],
-        search))
+        search)
+    rows = search_latest(results, ["event_id"], ["created_at", "label"], match, search != "")
     topic, etype = TABLE_TOPICS["result_rows"]
     shaped = inspector(
         rows, id=F.col("event_id"), topic=topic, event_type=F.lit(etype),
@@ -148,9 +168,9 @@ def result_history(results: DataFrame, search: str, limit: int) -> DataFrame:
 
 
 def alert_history(alerts: DataFrame, search: str, limit: int) -> DataFrame:
-    rows = latest_by_key(alerts, ["event_id"], ["created_at", "label"])
-    rows = rows.filter(any_contains_ci(
-        [F.col(c) for c in ("device_id", "session_id", "label", "model_version")], search))
+    match = any_contains_ci(
+        [F.col(c) for c in ("device_id", "session_id", "label", "model_version")], search)
+    rows = search_latest(alerts, ["event_id"], ["created_at", "label"], match, search != "")
     topic, etype = TABLE_TOPICS["alert_rows"]
     shaped = inspector(
         rows, id=key_hash("device_id", "session_id", "sensor_type", "model_version"),
@@ -164,8 +184,9 @@ def alert_history(alerts: DataFrame, search: str, limit: int) -> DataFrame:
 
 
 def window_history(windows: DataFrame, table: str, search: str, limit: int) -> DataFrame:
-    rows = latest_by_key(windows, list(WINDOW_NATURAL_KEY), ["inserted_at", "count"])
-    rows = rows.filter(any_contains_ci([F.col("device_id"), F.col("sensor_type")], search))
+    match = any_contains_ci([F.col("device_id"), F.col("sensor_type")], search)
+    rows = search_latest(windows, list(WINDOW_NATURAL_KEY), ["inserted_at", "count"], match,
+                         search != "")
     topic, etype = TABLE_TOPICS[table]
     shaped = inspector(
         rows, id=key_hash(*WINDOW_NATURAL_KEY), topic=topic, event_type=F.lit(etype),

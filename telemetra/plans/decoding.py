@@ -22,10 +22,21 @@ def _keep_rejects(spark: SparkSession, name: str, rejected: DataFrame) -> None:
 
 
 def decode_envelopes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw topic messages decoded into envelopes: protobuf first, then strict JSON."""
-    accepted, rejected = decode.decode_envelopes(read_table(spark, data_dir, "messages"))
-    _keep_rejects(spark, "decode-envelopes", rejected)
-    return accepted
+    """Raw topic messages decoded into envelopes: protobuf first, then strict JSON.
+
+    Messages are decoded once and stored with their outcome; the envelopes and
+    the rejects are both read from that store.
+    """
+    root = new_work_dir(spark, "decode-envelopes")
+    classified = write_new_table(
+        decode.classify_raw(read_table(spark, data_dir, "messages").filter(
+            F.col("topic") == decode.RAW_TOPIC)),
+        os.path.join(root, "classified"), partition_by=["kind"])
+    rejected = classified.filter(F.col("kind") == "rejected").select(
+        "topic", "partition", "offset", "reason", "value")
+    write_new_table(rejected, os.path.join(root, "rejected"))
+    return classified.filter(F.col("kind") != "rejected").select(
+        "partition", "offset", *decode.ENVELOPE_OUT)
 
 
 def decode_dead_letters_job(spark: SparkSession, data_dir: str) -> DataFrame:
