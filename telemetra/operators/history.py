@@ -1,10 +1,12 @@
 """History search and message inspection in one common inspector format.
 
 Each stored table is read through its read rule, filtered by a literal,
-case-insensitive search term and cut to the newest ``limit`` rows.  The cut is
-a top-k (``orderBy().limit()`` plans as TakeOrderedAndProject: each task keeps
-only its own k best rows), so no global sort of the table happens, and the
-1-based position is computed over at most k rows.
+case-insensitive search term and cut to the newest ``limit`` rows.  The read
+rule is applied only to the keys of the newest matching versions (see
+:func:`newest_current_matches`), the cuts are top-k (``orderBy().limit()``
+plans as TakeOrderedAndProject: each task keeps only its own k best rows), so
+no step sorts or shuffles a whole table, and the 1-based position is computed
+over at most k rows.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from telemetra.functions.core import key_hash
 from telemetra.functions.text import any_contains_ci, human_size, utf8_text
 from telemetra.operators.dedup import latest_by_key
 from telemetra.operators.tables import SESSION_NATURAL_KEY, WINDOW_NATURAL_KEY
-from telemetra.plans_support import broadcast_if_counted_small
 
 INSPECTOR_COLUMNS = ("id", "topic", "event_type", "device_id", "timestamp", "size_bytes",
                      "size", "summary", "payload", "source")
@@ -69,22 +70,42 @@ def inspector(df: DataFrame, *, id: Column, topic: str, event_type: Column, devi
     )
 
 
-def search_latest(rows: DataFrame, key: list[str], order: list, match: Column,
-                  narrowed: bool = True) -> DataFrame:
-    """The table's read rule (newest row per key) applied only where the search can match.
+def newest_current_matches(rows: DataFrame, key: list[str], order: list, time_col: str,
+                           rank_id: Column, match: Column, limit: int) -> DataFrame:
+    """Rows that hold the ``limit`` newest matches of the table read through its rule.
 
-    A key can match only if one of its stored versions matches, so the keys
-    of matching versions are collected first; when their count proves them
-    small they are broadcast and only those keys' versions are deduplicated,
-    instead of shuffling the whole table (a large key set would cost a shuffle
-    of its own, so it is not used).  The search is applied again to the newest
-    versions, so the result equals dedup-then-search.
+    The read rule keeps the newest version per key; the answer is the newest
+    ``limit`` of those kept versions that match the search.  Instead of
+    deduplicating the whole table, take the newest ``m`` matching versions (a
+    per-task top-k, no shuffle of the table), collect their keys (at most
+    ``m``, so broadcasting them is bounded by the page size, not the data), and
+    apply the read rule to those keys' versions only.  A kept version that
+    ranks no later than the last of the ``m`` taken cannot be overtaken by a
+    key outside them, so once ``limit`` such versions exist the answer is
+    exact; otherwise ``m`` grows and the step repeats.
     """
-    if narrowed:
-        keys, small = broadcast_if_counted_small(rows.filter(match).select(*key).distinct())
-        if small:
-            rows = rows.join(keys, on=key, how="left_semi")
-    return latest_by_key(rows, key, order).filter(match)
+    spark = rows.sparkSession
+    ranked = [F.col(time_col).desc_nulls_last(), rank_id.asc_nulls_first()]
+    m = max(4 * limit, 64)
+    matching = rows.filter(match)
+    while True:
+        top = (matching.select(*key, F.col(time_col).alias("_t"), rank_id.alias("_id"))
+               .orderBy(F.col("_t").desc_nulls_last(), F.col("_id").asc_nulls_first())
+               .limit(m).collect())
+        key_schema = rows.select(*key).schema
+        keys = spark.createDataFrame([tuple(r[c] for c in key) for r in top], key_schema)
+        versions = rows.join(F.broadcast(keys.distinct()), on=key, how="left_semi").select(
+            *rows.columns)
+        current = latest_by_key(versions, key, order).filter(match)
+        if len(top) < m:
+            return current
+        last_t, last_id = top[-1]["_t"], top[-1]["_id"]
+        before_last = (F.col(time_col) > F.lit(last_t)) | (
+            (F.col(time_col) == F.lit(last_t)) & (rank_id <= F.lit(last_id)))
+        settled = current.filter(before_last)
+        if settled.count() >= limit:
+            return settled
+        m *= 4
 
 
 def newest(df: DataFrame, limit: int) -> DataFrame:
@@ -116,7 +137,8 @@ def _json_object_doc(text: Column) -> Column:
 def raw_history(raw: DataFrame, search: str, limit: int) -> DataFrame:
     """Stored raw rows (newest per event id; ties: greatest payload) matching id or payload."""
     match = any_contains_ci([F.col("event_id"), F.col("payload")], search)
-    rows = search_latest(raw, ["event_id"], ["ts", "payload"], match, search != "")
+    rows = newest_current_matches(raw, ["event_id"], ["ts", "payload"], "ts",
+                                  F.col("event_id"), match, limit)
     doc = _json_object_doc(F.col("payload"))
     etype = _string_field(doc, "event_type")
     dev = _string_field(doc, "device_id")
@@ -138,8 +160,9 @@ def _store_summary(event_type: str) -> Column:
 def session_history(sessions: DataFrame, search: str, limit: int) -> DataFrame:
     match = any_contains_ci(
         [F.col(c) for c in ("event_id", "device_id", "session_id", "sensor_type")], search)
-    rows = search_latest(sessions, list(SESSION_NATURAL_KEY), ["inserted_at", "event_id"], match,
-                         search != "")
+    rows = newest_current_matches(sessions, list(SESSION_NATURAL_KEY),
+                                  ["inserted_at", "event_id"], "inserted_at", F.col("event_id"),
+                                  match, limit)
     topic, etype = TABLE_TOPICS["session_rows"]
     shaped = inspector(
         rows, id=F.col("event_id"), topic=topic, event_type=F.lit(etype),
@@ -155,7 +178,8 @@ def result_history(results: DataFrame, search: str, limit: int) -> DataFrame:
     match = any_contains_ci(
         [F.col(c) for c in ("event_id", "device_id", "session_id", "label", "model_version")],
         search)
-    rows = search_latest(results, ["event_id"], ["created_at", "label"], match, search != "")
+    rows = newest_current_matches(results, ["event_id"], ["created_at", "label"], "created_at",
+                                  F.col("event_id"), match, limit)
     topic, etype = TABLE_TOPICS["result_rows"]
     shaped = inspector(
         rows, id=F.col("event_id"), topic=topic, event_type=F.lit(etype),
@@ -170,7 +194,9 @@ def result_history(results: DataFrame, search: str, limit: int) -> DataFrame:
 def alert_history(alerts: DataFrame, search: str, limit: int) -> DataFrame:
     match = any_contains_ci(
         [F.col(c) for c in ("device_id", "session_id", "label", "model_version")], search)
-    rows = search_latest(alerts, ["event_id"], ["created_at", "label"], match, search != "")
+    alert_id = key_hash("device_id", "session_id", "sensor_type", "model_version")
+    rows = newest_current_matches(alerts, ["event_id"], ["created_at", "label"], "created_at",
+                                  alert_id, match, limit)
     topic, etype = TABLE_TOPICS["alert_rows"]
     shaped = inspector(
         rows, id=key_hash("device_id", "session_id", "sensor_type", "model_version"),
@@ -185,8 +211,8 @@ def alert_history(alerts: DataFrame, search: str, limit: int) -> DataFrame:
 
 def window_history(windows: DataFrame, table: str, search: str, limit: int) -> DataFrame:
     match = any_contains_ci([F.col("device_id"), F.col("sensor_type")], search)
-    rows = search_latest(windows, list(WINDOW_NATURAL_KEY), ["inserted_at", "count"], match,
-                         search != "")
+    rows = newest_current_matches(windows, list(WINDOW_NATURAL_KEY), ["inserted_at", "count"],
+                                  "inserted_at", key_hash(*WINDOW_NATURAL_KEY), match, limit)
     topic, etype = TABLE_TOPICS[table]
     shaped = inspector(
         rows, id=key_hash(*WINDOW_NATURAL_KEY), topic=topic, event_type=F.lit(etype),

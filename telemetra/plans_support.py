@@ -68,20 +68,3 @@ def global_rank(df: DataFrame, order: list, name: str = "position",
     return out.select((F.col("_local") + F.col("_offset")).cast("bigint").alias(name),
                       *df.columns)
 
-
-# Largest number of rows a side may have to be broadcast after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_counted_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT
-                               ) -> tuple[DataFrame, bool]:
-    """Count ``df`` and mark it for broadcast when it has at most ``max_rows`` rows.
-
-    For sides whose size Catalyst cannot estimate (a selective filter over a
-    large table), the count proves the bound before anything is broadcast.
-    Returns the frame and whether it will be broadcast.
-    """
-    stored = materialize(df)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored), True
-    return stored, False
