@@ -85,27 +85,39 @@ def newest_current_matches(rows: DataFrame, key: list[str], order: list, time_co
     exact; otherwise ``m`` grows and the step repeats.
     """
     spark = rows.sparkSession
-    ranked = [F.col(time_col).desc_nulls_last(), rank_id.asc_nulls_first()]
     m = max(4 * limit, 64)
     matching = rows.filter(match)
+    key_schema = rows.select(*key).schema
     while True:
         top = (matching.select(*key, F.col(time_col).alias("_t"), rank_id.alias("_id"))
                .orderBy(F.col("_t").desc_nulls_last(), F.col("_id").asc_nulls_first())
                .limit(m).collect())
-        key_schema = rows.select(*key).schema
         keys = spark.createDataFrame([tuple(r[c] for c in key) for r in top], key_schema)
         versions = rows.join(F.broadcast(keys.distinct()), on=key, how="left_semi").select(
             *rows.columns)
-        current = latest_by_key(versions, key, order).filter(match)
+        # At most one kept version per collected key: bounded by m, not by the table.
+        current = (latest_by_key(versions, key, order).filter(match)
+                   .withColumn("_id", rank_id).collect())
         if len(top) < m:
-            return current
-        last_t, last_id = top[-1]["_t"], top[-1]["_id"]
-        before_last = (F.col(time_col) > F.lit(last_t)) | (
-            (F.col(time_col) == F.lit(last_t)) & (rank_id <= F.lit(last_id)))
-        settled = current.filter(before_last)
-        if settled.count() >= limit:
-            return settled
-        m *= 4
+            kept = current
+        else:
+            last = (top[-1]["_t"], top[-1]["_id"])
+            kept = [r for r in current if _ranks_no_later(r[time_col], r["_id"], last)]
+            if len(kept) < limit:
+                m *= 4
+                continue
+        return spark.createDataFrame([tuple(r[c] for c in rows.columns) for r in kept],
+                                     rows.schema)
+
+
+def _ranks_no_later(t, rid, last) -> bool:
+    """Whether (t, rid) comes no later than ``last`` in newest-first, id-ascending order."""
+    last_t, last_id = last
+    if t is None or last_t is None:
+        return last_t is None
+    if t != last_t:
+        return t > last_t
+    return rid is None or (last_id is not None and rid <= last_id)
 
 
 def newest(df: DataFrame, limit: int) -> DataFrame:
