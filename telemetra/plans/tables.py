@@ -8,6 +8,7 @@ rows read back from it; they never write over the table they read.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -321,7 +322,10 @@ def history_search_report(spark: SparkSession, data_dir: str, topic: str = "all"
     if not chosen:
         return spark.createDataFrame([], "position bigint, " + ", ".join(
             f"{f.name} {f.dataType.simpleString()}" for f in schemas.INSPECTOR.fields))
-    parts = [sources[t]().drop("position") for t in chosen]
+    # Each table's search is a few short jobs; running the tables from separate
+    # driver threads lets Spark schedule their jobs side by side.
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        parts = [df.drop("position") for df in pool.map(lambda t: sources[t](), chosen)]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
