@@ -14,13 +14,22 @@ from telemetra.functions.text import strip
 from telemetra.plans_support import broadcast_if_small
 
 
-def route_by_profile(frames: DataFrame, profiles: DataFrame) -> DataFrame:
+def route_by_profile(frames: DataFrame, profiles: DataFrame,
+                     default_agent_type: str | None = None) -> DataFrame:
     """Attach the device's ``agent_type``; frames of devices without a profile are dropped.
 
-    The domain is the device's, not the sensor's, and allowed sensors are not checked.
+    The domain is the device's, not the sensor's, and allowed sensors are not
+    checked.  With ``default_agent_type`` set, unprofiled devices keep their
+    frames and take that domain instead.
     """
     dim = broadcast_if_small(profiles.select("device_id", "agent_type"))
-    return frames.join(dim, on="device_id", how="inner").select(*frames.columns, "agent_type")
+    if default_agent_type is None:
+        return frames.join(dim, on="device_id", how="inner").select(*frames.columns,
+                                                                    "agent_type")
+    joined = frames.join(dim, on="device_id", how="left")
+    return joined.select(*frames.columns,
+                         F.coalesce(F.col("agent_type"), F.lit(default_agent_type))
+                         .alias("agent_type"))
 
 
 def unprofiled_events(frames: DataFrame, profiles: DataFrame) -> DataFrame:

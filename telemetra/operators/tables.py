@@ -91,3 +91,36 @@ def widen_raw_rows(rows: DataFrame) -> DataFrame:
     template = rows.sparkSession.createDataFrame([], schemas.RAW_ARCHIVE)
     widened = template.unionByName(rows, allowMissingColumns=True)
     return widened.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_ARCHIVE.fields])
+
+
+def table_defaults(rows: DataFrame, table: str, inserted_at=None) -> DataFrame:
+    """Fill the stored-table defaults: insert time, ``source`` for raw rows, derived event ids.
+
+    Raw rows without a source take ``ingest``.  Derived rows without an
+    ``event_id`` take a hash of their natural key (sessions: device, session,
+    sensor, start; windows: device, sensor, start, size; results and alerts:
+    device, session, sensor, model version, start).
+    """
+    now = inserted_at if inserted_at is not None else F.current_timestamp()
+    time_col = schemas.FACT_TABLE_TIME[table]
+    out = rows
+    if time_col not in out.columns:
+        out = out.withColumn(time_col, now)
+    if table == "raw_archive":
+        out = out.withColumn("source", F.coalesce(F.col("source"), F.lit("ingest"))) \
+            if "source" in out.columns else out.withColumn("source", F.lit("ingest"))
+    else:
+        key = {
+            "session_rows": SESSION_NATURAL_KEY,
+            "env_windows": WINDOW_NATURAL_KEY,
+            "power_windows": WINDOW_NATURAL_KEY,
+            "result_rows": ("device_id", "session_id", "sensor_type", "model_version",
+                            "start_ts_ms"),
+            "alert_rows": ("device_id", "session_id", "sensor_type", "model_version",
+                           "start_ts_ms"),
+        }[table]
+        hashed = key_hash(*key)
+        out = out.withColumn("event_id", F.coalesce(F.col("event_id"), hashed)) \
+            if "event_id" in out.columns else out.withColumn("event_id", hashed)
+    target = schemas.TABLES[table]
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])

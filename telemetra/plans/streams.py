@@ -28,7 +28,7 @@ from telemetra.operators.scoring import (
     threshold_alerts,
 )
 from telemetra.operators.sessions import FEATURE_COLUMNS, session_features
-from telemetra.operators.tables import SESSION_NATURAL_KEY
+from telemetra.operators.tables import SESSION_NATURAL_KEY, table_defaults
 from telemetra.operators.windows import WINDOW_COLUMNS
 from telemetra.runtime import apply_job_conf, new_work_dir
 from telemetra.sensors import ENV_SENSORS, HEALTH_SENSORS, POWER_SENSORS
@@ -56,6 +56,7 @@ def run_sessionizer(spark: SparkSession, data_dir: str, gap_ms: int = 5000, lag_
     run = jobs.start_sessionizer(stream_table(spark, data_dir, "frames"), out, cp, gap_ms,
                                  lag_ms, allow, store=store)
     run_to_completion(*run.queries.values())
+    jobs.write_run_report(spark, run, os.path.join(out, "run_report"))
     emitted = jobs.read_batches(spark, run.outputs["session_features"], schemas.SESSION_FEATURE)
     if not close_at_end:
         return emitted
@@ -70,6 +71,7 @@ def _run_windows(spark: SparkSession, data_dir: str, sensors, topic: str) -> Dat
     run = jobs.start_window_aggregator(stream_table(spark, data_dir, "frames"), out, cp,
                                        sensors, topic, store=store)
     run_to_completion(*run.queries.values())
+    jobs.write_run_report(spark, run, os.path.join(out, "run_report"))
     emitted = jobs.read_batches(spark, run.outputs["windows"], schemas.WINDOW_FEATURE)
     wm = jobs.final_watermark(run, "windows")
     still_open = jobs.open_windows(read_table(spark, data_dir, "frames"), wm, sensors)
@@ -217,30 +219,20 @@ def table_loader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     windows, _ = decode.decode_window_records(messages)
     results, _ = decode.decode_result_records(messages)
     alerts, _ = decode.decode_result_records(messages, "inference-alerts", with_threshold=True)
-    result_key = ("device_id", "session_id", "sensor_type", "model_version", "start_ts_ms")
     staged = {
-        "raw_archive": raw.drop("partition", "offset").withColumn("ts", now),
-        "session_rows": sessions.select(key_hash(*SESSION_NATURAL_KEY).alias("event_id"),
-                                        *FEATURE_COLUMNS, now.alias("inserted_at")),
-        "env_windows": windows.filter(F.col("topic") == "features-env"),
-        "power_windows": windows.filter(F.col("topic") == "features-power"),
-        "result_rows": results.withColumn(
-            "event_id", F.coalesce("event_id", key_hash(*result_key))).withColumn(
-            "created_at", now),
-        "alert_rows": alerts.withColumn(
-            "event_id", F.coalesce("event_id", key_hash(*result_key))).withColumn(
-            "created_at", now),
+        "raw_archive": raw.drop("partition", "offset"),
+        "session_rows": sessions.select(*FEATURE_COLUMNS),
+        "env_windows": windows.filter(F.col("topic") == "features-env").select(*WINDOW_COLUMNS),
+        "power_windows": windows.filter(F.col("topic") == "features-power").select(
+            *WINDOW_COLUMNS),
+        "result_rows": results.drop("topic", "partition", "offset"),
+        "alert_rows": alerts.drop("topic", "partition", "offset"),
     }
-    for name in ("env_windows", "power_windows"):
-        staged[name] = staged[name].select(
-            key_hash("device_id", "sensor_type", "window_start_ms", "window_size_ms")
-            .alias("event_id"), *WINDOW_COLUMNS, now.alias("inserted_at"))
+    staged = {name: table_defaults(df, name, now) for name, df in staged.items()}
     root = new_work_dir(spark, "table-loader")
     counts = []
     for name, df in staged.items():
-        target = schemas.TABLES[name]
-        shaped = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
-        stored = write_new_table(shaped, os.path.join(root, name))
+        stored = write_new_table(df, os.path.join(root, name))
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
     out = counts[0]

@@ -70,3 +70,13 @@ def read_widened_raw(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     wide = spark.read.schema(_schemas.RAW_ARCHIVE).parquet(*paths)
     return wide.select(*[f.name for f in _schemas.RAW_ARCHIVE.fields if f.name != "ts"], "ts")
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+               partitions: int | None = None) -> None:
+    """Append rows to a database table over JDBC, one connection per partition.
+
+    ``partitions`` caps concurrent connections by coalescing before the write.
+    """
+    out = df.coalesce(partitions) if partitions else df
+    out.write.mode("append").jdbc(url, table, properties=properties or {})

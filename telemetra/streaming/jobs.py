@@ -178,3 +178,17 @@ def late_rows(run: JobRun) -> int:
 
 def final_watermark(run: JobRun, name: str) -> int | None:
     return watermark_ms(run.queries[name])
+
+
+def write_run_report(spark: SparkSession, run: JobRun, path: str) -> DataFrame:
+    """Store one row per query of a run: batches, input rows, rows dropped as late, watermark."""
+    rows = []
+    for name, q in run.queries.items():
+        progress = q.recentProgress
+        rows.append((name, len(progress), sum(int(p.get("numInputRows") or 0) for p in progress),
+                     rows_dropped_by_watermark(q), watermark_ms(q)))
+    report = spark.createDataFrame(
+        rows, "query string, batches int, input_rows bigint, dropped_late bigint, "
+              "watermark_ms bigint")
+    report.write.mode("overwrite").parquet(path)
+    return report
