@@ -8,10 +8,12 @@ _HERE = Path(__file__).parent
 
 
 def load(name: str) -> str:
-    """The SQL text; ``{{readings}}`` stands for the reading-extraction query."""
+    """The SQL text; ``{{readings}}`` and ``{{session_features}}`` stand for those queries."""
     text = (_HERE / f"{name}.sql").read_text()
-    if "{{readings}}" in text:
-        text = text.replace("{{readings}}", load("readings"))
+    for part in ("readings", "session_features"):
+        marker = "{{" + part + "}}"
+        if marker in text:
+            text = text.replace(marker, load(part))
     return text
 
 
