@@ -20,17 +20,16 @@ def recent_alert_count(alerts: DataFrame, as_of: datetime, hours: int = 24) -> D
     return latest.agg(F.count(F.when(F.col("created_at") > cutoff, 1)).alias("alerts_24h"))
 
 
-def _latest_ts(raw: DataFrame) -> DataFrame:
-    return raw.agg(F.max("ts").alias("as_of"))
+def _latest_ts(raw: DataFrame):
+    """The newest insert time as a scalar subquery (evaluated once, inlined as a value)."""
+    return raw.agg(F.max("ts")).scalar()
 
 
 def throughput_last_second(raw: DataFrame) -> DataFrame:
-    """One row: raw rows inserted in the last second before the newest insert time."""
-    bound = F.broadcast(_latest_ts(raw))  # exactly one row
-    rows = raw.select("ts").crossJoin(bound)
-    return rows.agg(
-        F.count(F.when(F.col("ts") > F.col("as_of") - F.expr("INTERVAL 1 SECOND"), 1))
-        .alias("rows"))
+    """One row: raw rows inserted in the last second before the newest insert."""
+    as_of = _latest_ts(raw)
+    return raw.agg(F.count(F.when(F.col("ts") > as_of - F.expr("INTERVAL 1 SECOND"), 1))
+                   .alias("rows"))
 
 
 def throughput_series(raw: DataFrame, points: int = 30) -> DataFrame:
@@ -39,19 +38,18 @@ def throughput_series(raw: DataFrame, points: int = 30) -> DataFrame:
     Second k (0 = newest) covers ``(as_of - (k+1) s, as_of - k s]``.
     """
     spark: SparkSession = raw.sparkSession
-    bound = F.broadcast(_latest_ts(raw))  # exactly one row
-    age_us = F.unix_micros(F.col("as_of")) - F.unix_micros(F.col("ts"))
+    as_of = _latest_ts(raw)
+    age_us = F.unix_micros(as_of) - F.unix_micros(F.col("ts"))
     counted = (
-        raw.select("ts").crossJoin(bound)
-        .select(F.floor(age_us / F.lit(SECOND_US)).cast("bigint").alias("k"))
+        raw.select(F.floor(age_us / F.lit(SECOND_US)).cast("bigint").alias("k"))
         .filter((F.col("k") >= 0) & (F.col("k") < points))
         .groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
     )
-    spine = spark.range(points).withColumnRenamed("id", "k").crossJoin(bound)
+    spine = spark.range(points).withColumnRenamed("id", "k")
     return (
         spine.join(counted, on="k", how="left")
         .select(
-            (F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("k")))
+            (as_of - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("k")))
             .alias("second_end"),
             F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows"),
         )

@@ -169,17 +169,17 @@ def dashboard_metrics_report(spark: SparkSession, data_dir: str, as_of: str = RE
                              ) -> DataFrame:
     """One-row fleet summary: raw events, online devices, stored bytes, alerts of the last day."""
     raw = read_table(spark, data_dir, "raw_archive")
-    total = raw.agg(F.count_distinct("event_id").alias("total_events"))
-    online = active_devices_report(spark, data_dir)
+    total = raw.agg(F.count_distinct("event_id")).scalar()
+    online = active_devices_report(spark, data_dir).scalar()
     size = metrics.storage_size(
-        table_files(spark, data_dir, ["raw_archive", "devices", "alert_rows"]))
-    recent = recent_alerts_report(spark, data_dir, as_of)
-    # Four one-row aggregates side by side.
-    row = total.crossJoin(online).crossJoin(size.select(F.col("bytes").alias("storage_bytes"))) \
-        .crossJoin(recent)
-    return row.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("total_events", "active_devices", "storage_bytes", "alerts_24h")])
+        table_files(spark, data_dir, ["raw_archive", "devices", "alert_rows"])).select(
+        "bytes").scalar()
+    recent = recent_alerts_report(spark, data_dir, as_of).scalar()
+    # Four scalar subqueries, each evaluated once, side by side in one row.
+    values = {"total_events": total, "active_devices": online, "storage_bytes": size,
+              "alerts_24h": recent}
+    return spark.range(1).select(
+        *[F.coalesce(v, F.lit(0)).cast("bigint").alias(k) for k, v in values.items()])
 
 
 def alerts_by_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
