@@ -246,17 +246,42 @@ def read_raw_table_report(spark: SparkSession, data_dir: str, view: str = "raw_a
                                       if f.name != "ts"], "ts")
 
 
-def score_stored_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every stored health session; write results and alerts; reruns add no duplicates."""
+def score_stored_sessions_job(spark: SparkSession, data_dir: str,
+                              results_path: str | None = None,
+                              alerts_path: str | None = None) -> DataFrame:
+    """Score every stored health session; write results and threshold alerts.
+
+    With table paths given, only results whose key (device, session, sensor,
+    start, model version) the results table lacks are appended, and alerts
+    likewise by id, so rerunning the backfill adds no duplicates.  Without
+    them, both are written to a new location.  Returns this run's results.
+    """
     sessions = latest_by_key(read_table(spark, data_dir, "session_rows"),
                              list(tables.SESSION_NATURAL_KEY), ["inserted_at", "event_id"])
     results = score_requests(inference_gate(feature_vectors(sessions)))
+    if results_path is None or alerts_path is None:
+        root = new_work_dir(spark, "scored-sessions")
+        stored = write_new_table(results, os.path.join(root, "results"))
+        write_new_table(threshold_alerts(stored), os.path.join(root, "alerts"))
+        return stored
     root = new_work_dir(spark, "scored-sessions")
     stored = write_new_table(results, os.path.join(root, "results"))
-    write_new_table(threshold_alerts(stored), os.path.join(root, "alerts"))
+    key = ["device_id", "session_id", "sensor_type", "start_ts_ms", "model_version"]
+    append_missing(spark, stored, results_path, key)
+    append_missing(spark, threshold_alerts(stored), alerts_path, ["event_id", "start_ts_ms"])
     return stored
 
 
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows whose key the table at ``path`` does not hold yet (all of them if new)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path):
+        held = spark.read.schema(rows.schema).parquet(path).select(*key)
+        rows = rows.join(held, on=key, how="left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 # ---- history ----------------------------------------------------------------------------
 
 def _search() -> str:

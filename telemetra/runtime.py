@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     # sends session partials rather than every frame to its reducer.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keep streaming state (open sessions, windows, dedup ids) in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import os
 import hashlib
 import math
 
@@ -246,3 +247,14 @@ def test_latest_by_key_is_idempotent(spark):
 def test_frame_stats_mean(spark):
     out = frame_stats(frames_df(spark, [(1, [255, 128])])).collect()[0]
     assert out.mean == 191.5
+
+
+def test_scoring_backfill_reruns_add_nothing(spark, data_root, tmp_path):
+    from telemetra.plans.tables import score_stored_sessions_job
+    data_dir = os.path.join(data_root, "sf0.001")
+    results, alerts = str(tmp_path / "results"), str(tmp_path / "alerts")
+    first = score_stored_sessions_job(spark, data_dir, results, alerts).count()
+    score_stored_sessions_job(spark, data_dir, results, alerts)
+    assert spark.read.parquet(results).count() == first
+    stored_alerts = spark.read.parquet(alerts)
+    assert stored_alerts.count() == stored_alerts.select("event_id", "start_ts_ms").distinct().count()
