@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from telemetra.operators.dedup import first_copy_per_event
 from telemetra.operators.frames import frame_stats as per_frame_stats
 from telemetra.operators.frames import raw_frames
-from telemetra.operators.sessions import FEATURE_COLUMNS, session_features
+from telemetra.operators.sessions import (
+    FEATURE_COLUMNS,
+    frame_summaries,
+    inputs_from_summaries,
+    session_features,
+    sessionize,
+)
+from telemetra.sensors import RAW_FRAME
 from telemetra.runtime import apply_job_conf
 from telemetra.sources.tables import read_table
 
@@ -22,10 +29,16 @@ def session_features_report(spark: SparkSession, data_dir: str, gap_ms: int = 50
 
 def deduped_session_features_report(spark: SparkSession, data_dir: str,
                                     gap_ms: int = 5000) -> DataFrame:
-    """Session features with each redelivered event counted once (earliest ingest copy)."""
+    """Session features with each redelivered event counted once (earliest ingest copy).
+
+    Frames are summarised (byte statistics) before the deduplication shuffle,
+    so copies are compared and moved without their payloads.
+    """
     apply_job_conf(spark)
-    frames = first_copy_per_event(read_table(spark, data_dir, "frames"))
-    return session_features(raw_frames(frames), gap_ms).select(*FEATURE_COLUMNS)
+    summaries = frame_summaries(read_table(spark, data_dir, "frames"))
+    first = first_copy_per_event(summaries)
+    raw = first.filter(F.col("event_type") == RAW_FRAME)
+    return sessionize(inputs_from_summaries(raw), gap_ms).select(*FEATURE_COLUMNS)
 
 
 def frame_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
