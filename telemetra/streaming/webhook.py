@@ -9,7 +9,6 @@ so the micro-batch fails and is retried from the last committed offsets.
 
 from __future__ import annotations
 
-import json
 import os
 import urllib.error
 import urllib.request
@@ -110,6 +109,3 @@ def start_alert_webhook(messages: DataFrame, sender: Callable[[str], int], out_r
              .trigger(**(trigger or {"availableNow": True})).queryName("alert_webhook").start())
     return JobRun({"webhook": query}, {"outcomes": outcomes_dir, "dead_letters": letters_dir})
 
-
-def body_of(record: dict) -> str:
-    return json.dumps(record, separators=(",", ":"))
