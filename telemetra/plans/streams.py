@@ -246,7 +246,9 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Raw messages are decoded into envelopes by one stream that writes them as
     closed files; the sessionizer and both aggregators stream those files, and
-    scoring runs on the session features.  Returns rows per output table.
+    scoring runs on the session features.  Sessions and windows still open when
+    the finite input ends are closed by the bounded end-of-input step.  Returns
+    rows per output table.
     """
     apply_job_conf(spark)
     root = new_work_dir(spark, "end-to-end")
@@ -273,8 +275,16 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "power-features", store=store)
     run_to_completion(*sessions.queries.values(), *env.queries.values(),
                       *power.queries.values())
+    decoded_frames = spark.read.schema(schemas.ENVELOPE).parquet(envelopes_dir)
     features = jobs.read_batches(spark, sessions.outputs["session_features"],
-                                 schemas.SESSION_FEATURE)
+                                 schemas.SESSION_FEATURE).unionByName(
+        jobs.open_sessions(decoded_frames, jobs.final_watermark(sessions, "sessions")))
+    env_windows = jobs.read_batches(spark, env.outputs["windows"], schemas.WINDOW_FEATURE) \
+        .unionByName(jobs.open_windows(decoded_frames, jobs.final_watermark(env, "windows"),
+                                       ENV_SENSORS))
+    power_windows = jobs.read_batches(spark, power.outputs["windows"], schemas.WINDOW_FEATURE) \
+        .unionByName(jobs.open_windows(decoded_frames, jobs.final_watermark(power, "windows"),
+                                       POWER_SENSORS))
     results = score_requests(inference_gate(feature_vectors(features))).select(*RESULT_COLUMNS)
     stored_results = write_new_table(results, os.path.join(root, "results"))
     stored_alerts = write_new_table(threshold_alerts(stored_results),
@@ -282,9 +292,8 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = {
         "raw_archive": jobs.read_batches(spark, sessions.outputs["raw_archive"], schemas.RAW_ROW),
         "session_features": features,
-        "env_windows": jobs.read_batches(spark, env.outputs["windows"], schemas.WINDOW_FEATURE),
-        "power_windows": jobs.read_batches(spark, power.outputs["windows"],
-                                           schemas.WINDOW_FEATURE),
+        "env_windows": env_windows,
+        "power_windows": power_windows,
         "result_rows": stored_results,
         "alert_rows": stored_alerts,
     }

@@ -48,3 +48,21 @@ def test_feature_routes_partition_the_base_route(spark, data_root):
         stream_plans.run_feature_health, stream_plans.run_feature_power,
         stream_plans.run_feature_env))
     assert 0 < routed <= base
+
+
+def test_end_to_end_counts_agree_with_batch(spark, data_root):
+    from telemetra.operators.decode import decode_envelopes
+    from telemetra.operators.frames import raw_frames
+    from telemetra.operators.scoring import feature_vectors, inference_gate, score_requests
+    from telemetra.operators.sessions import session_features
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    counts = {r.table_name: r.rows for r in
+              stream_plans.end_to_end_stream_job(spark, data_dir).collect()}
+    envelopes, _ = decode_envelopes(read_table(spark, data_dir, "messages"))
+    frames = raw_frames(envelopes.drop("partition", "offset"))
+    assert counts["raw_archive"] == frames.count()
+    sessions = session_features(frames)
+    assert counts["session_features"] == sessions.count()
+    results = score_requests(inference_gate(feature_vectors(sessions))).count()
+    assert counts["result_rows"] == results
