@@ -70,6 +70,10 @@ def inspector(df: DataFrame, *, id: Column, topic: str, event_type: Column, devi
     )
 
 
+# Most candidate keys collected to the driver before falling back to the distributed rule.
+MAX_CANDIDATES = 100_000
+
+
 def newest_current_matches(rows: DataFrame, key: list[str], order: list, time_col: str,
                            rank_id: Column, match: Column, limit: int) -> DataFrame:
     """Rows that hold the ``limit`` newest matches of the table read through its rule.
@@ -82,13 +86,18 @@ def newest_current_matches(rows: DataFrame, key: list[str], order: list, time_co
     apply the read rule to those keys' versions only.  A kept version that
     ranks no later than the last of the ``m`` taken cannot be overtaken by a
     key outside them, so once ``limit`` such versions exist the answer is
-    exact; otherwise ``m`` grows and the step repeats.
+    exact; otherwise ``m`` grows and the step repeats, up to ``MAX_CANDIDATES``,
+    past which the whole-table rule is used.
     """
     spark = rows.sparkSession
     m = max(4 * limit, 64)
     matching = rows.filter(match)
     key_schema = rows.select(*key).schema
     while True:
+        if m > MAX_CANDIDATES:
+            # Most newest versions are superseded: fall back to the distributed rule
+            # (newest row per key over the whole table) rather than grow the driver's share.
+            return latest_by_key(rows, key, order).filter(match)
         top = (matching.select(*key, F.col(time_col).alias("_t"), rank_id.alias("_id"))
                .orderBy(F.col("_t").desc_nulls_last(), F.col("_id").asc_nulls_first())
                .limit(m).collect())

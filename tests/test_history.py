@@ -48,3 +48,13 @@ def test_newest_matches_equal_plain_rule(spark, data_root, folder, table, search
                           rank_id().asc_nulls_first()).limit(limit)
 
     assert rows_of_spark(top(fast)) == rows_of_spark(top(plain))
+
+
+def test_fallback_when_candidates_are_capped(spark, data_root, monkeypatch):
+    monkeypatch.setattr(history, "MAX_CANDIDATES", 10)
+    key, order, time_col, rank_id, searched = TABLES["raw_archive"]
+    rows = read_table(spark, os.path.join(data_root, "odd"), "raw_archive")
+    match = any_contains_ci([F.col(c) for c in searched], "e")
+    plain = latest_by_key(rows, key, order).filter(match)
+    fast = history.newest_current_matches(rows, key, order, time_col, rank_id(), match, 50)
+    assert rows_of_spark(fast) == rows_of_spark(plain)
