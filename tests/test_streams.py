@@ -66,3 +66,21 @@ def test_end_to_end_counts_agree_with_batch(spark, data_root):
     assert counts["session_features"] == sessions.count()
     results = score_requests(inference_gate(feature_vectors(sessions))).count()
     assert counts["result_rows"] == results
+
+
+def test_raw_ingest_stream_equals_batch(spark, data_root):
+    from telemetra.operators.decode import ingest_raw_rows
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    streamed = stream_plans.run_raw_ingest(spark, data_dir)
+    batch, _ = ingest_raw_rows(read_table(spark, data_dir, "messages"))
+    assert rows_of_spark(streamed) == rows_of_spark(batch.select(*streamed.columns))
+
+
+def test_consumer_routes_every_message(spark, data_root):
+    from telemetra.operators.decode import route_topics
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    streamed = stream_plans.run_ingest_consumer(spark, data_dir)
+    batch = route_topics(read_table(spark, data_dir, "messages"))
+    assert rows_of_spark(streamed) == rows_of_spark(batch.select(*streamed.columns))
