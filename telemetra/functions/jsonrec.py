@@ -12,14 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telemetra.functions.text import strip
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 
 def object_doc(text: Column) -> Column:
-    """The parsed variant when ``text`` is a JSON object, else null."""
+    """The parsed variant when ``text`` is a JSON object, else null.
+
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows, so text must also end with the object's closing brace (trailing
+    words after an object are rejected).
+    """
     doc = F.try_parse_json(text)
-    return F.when(F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), doc)
+    closed = F.endswith(strip(text), F.lit("}"))
+    return F.when(closed & F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), doc)
 
 
 def field_type(doc: Column, name: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.core import key_hash
+from telemetra.functions.jsonrec import object_doc
 from telemetra.functions.text import any_contains_ci, human_size, utf8_text
 from telemetra.operators.dedup import latest_by_key
 from telemetra.operators.tables import SESSION_NATURAL_KEY, WINDOW_NATURAL_KEY
@@ -151,8 +152,7 @@ def _string_field(doc: Column, name: str) -> Column:
 
 def _json_object_doc(text: Column) -> Column:
     """The parsed variant of ``text`` when it is a JSON object, else null."""
-    doc = F.try_parse_json(text)
-    return F.when(F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), doc)
+    return object_doc(text)
 
 
 def raw_history(raw: DataFrame, search: str, limit: int) -> DataFrame:

@@ -258,3 +258,10 @@ def test_scoring_backfill_reruns_add_nothing(spark, data_root, tmp_path):
     assert spark.read.parquet(results).count() == first
     stored_alerts = spark.read.parquet(alerts)
     assert stored_alerts.count() == stored_alerts.select("event_id", "start_ts_ms").distinct().count()
+
+
+def test_trailing_text_after_json_is_not_json(spark):
+    df = spark.createDataFrame([(b'{"value":3} junk',), (b'[7] x',), (b'{"value":3}  ',)],
+                               "payload binary")
+    got = [r.v for r in df.select(reading_value(F.col("payload")).alias("v")).collect()]
+    assert got == [None, None, 3.0]
