@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     # sends session partials rather than every frame to its reducer.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # JSON objects with a repeated key take the last value, as common JSON parsers do,
+    # instead of failing to parse.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Keep streaming state (open sessions, windows, dedup ids) in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -38,7 +41,8 @@ def build_session(master: str | None = None, app: str = "telemetra", **conf: str
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the per-query settings the jobs rely on to an existing session."""
     for key in ("spark.sql.session.timeZone",
-                "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"):
+                "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition",
+                "spark.sql.variant.allowDuplicateKeys"):
         spark.conf.set(key, RECOMMENDED_CONF[key])
 
 

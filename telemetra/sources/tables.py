@@ -19,7 +19,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a stored table with its declared schema, never an inferred one."""
+    """Scan a stored table with its declared schema, never an inferred one.
+
+    Reading a table also applies the session settings the jobs rely on.
+    """
+    from telemetra.runtime import apply_job_conf
+
+    apply_job_conf(spark)
     schema = schemas.TABLES[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
 

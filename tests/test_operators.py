@@ -265,3 +265,10 @@ def test_trailing_text_after_json_is_not_json(spark):
                                "payload binary")
     got = [r.v for r in df.select(reading_value(F.col("payload")).alias("v")).collect()]
     assert got == [None, None, 3.0]
+
+
+def test_repeated_json_keys_take_the_last_value(spark):
+    from telemetra.runtime import apply_job_conf
+    apply_job_conf(spark)
+    df = spark.createDataFrame([(b'{"value":1,"value":2}',)], "payload binary")
+    assert df.select(reading_value(F.col("payload")).alias("v")).collect()[0].v == 2.0
