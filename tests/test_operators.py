@@ -272,3 +272,19 @@ def test_repeated_json_keys_take_the_last_value(spark):
     apply_job_conf(spark)
     df = spark.createDataFrame([(b'{"value":1,"value":2}',)], "payload binary")
     assert df.select(reading_value(F.col("payload")).alias("v")).collect()[0].v == 2.0
+
+
+@pytest.mark.parametrize("table,rule", [
+    ("raw_archive", "compact_raw_archive"), ("result_rows", "compact_result_rows"),
+    ("alert_rows", "compact_alert_rows"), ("session_rows", "compact_session_rows"),
+    ("env_windows", "compact_window_rows"), ("power_windows", "compact_window_rows"),
+])
+def test_compaction_is_idempotent(spark, data_root, table, rule):
+    from telemetra.operators import tables
+    from telemetra.sources.tables import read_table
+
+    from .reference import rows_of_spark
+    once = getattr(tables, rule)(read_table(spark, os.path.join(data_root, "odd"), table))
+    twice = getattr(tables, rule)(once.select(*read_table(spark, os.path.join(
+        data_root, "odd"), table).columns))
+    assert rows_of_spark(twice.select(*once.columns)) == rows_of_spark(once)
