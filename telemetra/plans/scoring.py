@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telemetra.operators.dedup import latest_by_key
 from telemetra.operators.scoring import (
@@ -32,14 +31,13 @@ def stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                          ["created_at", "label"])
 
 
-def in_training_split(key_cols=SESSION_NATURAL_KEY, percent: int = 80):
-    """A stable split by hashed session key: the same session always lands on one side."""
-    return F.pmod(F.xxhash64(*key_cols), F.lit(100)) < percent
-
-
 def score_with_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Health sessions scored by a classifier trained on stored result labels (80% of sessions)."""
+    """Every stored health session scored by a classifier trained on the stored result labels.
+
+    Training uses every session that has a stored label; held-out evaluation of
+    the method is part of the tests.
+    """
     requests = health_requests(spark, data_dir)
     labels = stored_labels(spark, data_dir)
-    predict = train_session_classifier(requests.filter(in_training_split()), labels)
+    predict = train_session_classifier(requests, labels)
     return score_with_model(requests, predict, MODEL_VERSION).select(*RESULT_COLUMNS)
