@@ -86,3 +86,16 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     """
     out = df.coalesce(partitions) if partitions else df
     out.write.mode("append").jdbc(url, table, properties=properties or {})
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
+                    lower: int, upper: int, partitions: int,
+                    properties: dict | None = None) -> DataFrame:
+    """Read a database table over JDBC in ``partitions`` parallel range queries.
+
+    ``partition_column`` must be numeric (or a date or timestamp); ``lower`` and
+    ``upper`` only set the stride of the ranges, no row is filtered out.
+    """
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions,
+                           properties=properties or {})

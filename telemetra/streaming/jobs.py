@@ -61,17 +61,24 @@ def session_key_text():
 def start_sessionizer(frames: DataFrame, out_root: str, checkpoint_root: str,
                       gap_ms: int = 5000, lag_ms: int = 5000, allow: str | None = None,
                       source_tag: str = "stream", store: TopicStore | None = None,
-                      trigger: dict | None = None) -> JobRun:
+                      trigger: dict | None = None, partition_by_date: bool = False) -> JobRun:
     """Stream frames into session features; archive every raw frame on the side.
 
-    Every ``RawFrame`` is archived before the sensor allow-list applies.  Session
-    features are published as JSON keyed ``device:session:sensor``.
+    Every ``RawFrame`` is archived before the sensor allow-list applies, optionally
+    in folders by event date.  Session features are published as JSON keyed
+    ``device:session:sensor``.
     """
     trigger = trigger or {"availableNow": True}
     raw = raw_frames(frames)
     archive_dir = os.path.join(out_root, "raw_archive")
-    archive = (raw_archive_rows(raw, source_tag).writeStream.format("parquet")
-               .option("path", archive_dir)
+    archived = raw_archive_rows(raw, source_tag)
+    writer = archived.writeStream.format("parquet")
+    if partition_by_date:
+        # Date of the event time: tiering and time-bounded reads then prune whole folders.
+        archived = archived.withColumn("event_date", F.to_date(F.timestamp_millis(
+            event_time_ms())))
+        writer = archived.writeStream.format("parquet").partitionBy("event_date")
+    archive = (writer.option("path", archive_dir)
                .option("checkpointLocation", os.path.join(checkpoint_root, "archive"))
                .outputMode("append").trigger(**trigger).queryName("sessionizer_archive").start())
     inputs = session_inputs(sensor_allowlist(raw, allow)).withWatermark(

@@ -62,3 +62,17 @@ def test_sessionizer_restart_equals_batch(spark, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(want)
     archived = spark.read.schema(schemas.RAW_ROW).parquet(os.path.join(out, "raw_archive"))
     assert archived.count() == frames.count()
+
+
+def test_archive_can_be_partitioned_by_event_date(spark, tmp_path):
+    frames = made_up_frames(spark)
+    spool = str(tmp_path / "frames")
+    frames.write.parquet(spool)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    stream = spark.readStream.schema(schemas.ENVELOPE).parquet(spool)
+    run = jobs.start_sessionizer(stream, out, cp, partition_by_date=True)
+    run_to_completion(*run.queries.values())
+    archive = spark.read.parquet(os.path.join(out, "raw_archive"))
+    assert archive.count() == frames.count()
+    assert "event_date" in archive.columns
+    assert os.path.isdir(os.path.join(out, "raw_archive", "event_date=1970-01-01"))
