@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: the logic of every job."""
