@@ -88,3 +88,29 @@ def watermark_lateness(frames: DataFrame, lag_ms: int = 5000, partitions: int |
         F.coalesce(F.max(F.when(late, F.col("w") - F.col("t"))), F.lit(0).cast("bigint"))
         .alias("max_lag_ms"),
     )
+
+
+DAY_MS = 86_400_000
+
+
+def reading_stats_daily(readings: DataFrame) -> DataFrame:
+    """Per device, sensor and UTC day of event time: readings and statistics of the finite ones.
+
+    ``readings`` carries ``device_id, sensor_type, timestamp_ms, value`` (see
+    ``extract_readings``).  NaN and infinite readings are counted apart and left
+    out of the minimum, maximum and mean.
+    """
+    t = F.col("timestamp_ms")
+    finite = ~F.isnan("value") & ~F.col("value").isin(float("inf"), float("-inf"))
+    value = F.when(finite, F.col("value"))
+    agg = readings.groupBy("device_id", "sensor_type", (t - F.pmod(t, F.lit(DAY_MS)))
+                           .alias("day_ms")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(~finite, 1)).alias("non_finite"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.avg(value).alias("mean_value"),
+    )
+    return agg.select("device_id", "sensor_type",
+                      F.to_date(F.timestamp_millis("day_ms")).alias("day"),
+                      "readings", "non_finite", "min_value", "max_value", "mean_value")

@@ -77,3 +77,9 @@ def watermark_lateness_report(spark: SparkSession, data_dir: str, lag_ms: int =
                               ) -> DataFrame:
     """Per device: frames that would fall behind a 5 s event-time watermark in arrival order."""
     return activity.watermark_lateness(raw_frames(read_table(spark, data_dir, "frames")), lag_ms)
+
+
+def reading_stats_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, sensor and UTC day: readings, non-finite readings, min, max and mean."""
+    return activity.reading_stats_daily(
+        extract_readings(raw_frames(read_table(spark, data_dir, "frames"))))
