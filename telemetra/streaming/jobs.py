@@ -44,14 +44,21 @@ class JobRun:
 
 def _publish(batch: DataFrame, batch_id: int, out_dir: str, store: TopicStore | None,
              topic: str | None, key) -> None:
-    batch.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
-    if store is not None and topic:
-        records = as_records(batch, topic, key=key)
-        if store.bootstrap:
-            records.select("key", "value").write.format("kafka") \
-                .option("kafka.bootstrap.servers", store.bootstrap).option("topic", topic).save()
-        else:
-            records.write.mode("overwrite").parquet(batch_path(store.path(topic), batch_id))
+    # Two writes of one micro-batch: keep it in memory so the batch (and its
+    # stateful aggregation) is computed once, not once per write.
+    batch = batch.persist()
+    try:
+        batch.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+        if store is not None and topic:
+            records = as_records(batch, topic, key=key)
+            if store.bootstrap:
+                records.select("key", "value").write.format("kafka") \
+                    .option("kafka.bootstrap.servers", store.bootstrap) \
+                    .option("topic", topic).save()
+            else:
+                records.write.mode("overwrite").parquet(batch_path(store.path(topic), batch_id))
+    finally:
+        batch.unpersist()
 
 
 def session_key_text():
