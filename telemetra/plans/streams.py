@@ -35,7 +35,7 @@ from telemetra.sensors import ENV_SENSORS, HEALTH_SENSORS, POWER_SENSORS
 from telemetra.sources.tables import read_table, write_new_table
 from telemetra.sources.topics import TopicStore
 from telemetra.streaming import jobs, topic_jobs
-from telemetra.streaming.common import run_to_completion, stream_table
+from telemetra.streaming.common import query_name, run_to_completion, stream_table
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str, TopicStore]:
@@ -261,7 +261,7 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              .drop("partition", "offset")
                              .write.mode("overwrite").parquet(
                                  os.path.join(envelopes_dir, f"batch_id={i}")))
-               .trigger(availableNow=True).queryName("decode").start())
+               .trigger(availableNow=True).queryName(query_name("decode")).start())
     run_to_completion(decoded)
     frames_stream = spark.readStream.schema(schemas.ENVELOPE).parquet(envelopes_dir)
     store = TopicStore(root=os.path.join(root, "topics"))

@@ -17,7 +17,7 @@ from telemetra import schemas
 from telemetra.functions.jsonrec import object_doc, parse_record
 from telemetra.functions.text import BASE64_PATTERN
 from telemetra.operators.decode import json_envelope_fields
-from telemetra.streaming.common import batch_path
+from telemetra.streaming.common import batch_path, query_name
 from telemetra.streaming.jobs import JobRun
 
 ENVELOPE_COLUMNS = [f.name for f in schemas.ENVELOPE.fields]
@@ -54,7 +54,7 @@ def start_backlog_load(spark: SparkSession, spool_dir: str, out_root: str,
 
     query = (lines.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(**(trigger or {"availableNow": True}))
-             .queryName("backlog_load").start())
+             .queryName(query_name("backlog_load")).start())
     return JobRun({"load": query}, {"envelopes": rows_dir, "invalid_lines": bad_dir})
 
 

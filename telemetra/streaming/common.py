@@ -69,3 +69,10 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
 def batch_path(root: str, batch_id: int) -> str:
     """Folder of one micro-batch's output; rewriting it on replay keeps sinks exactly-once."""
     return os.path.join(root, f"batch_id={batch_id}")
+
+
+def query_name(base: str) -> str:
+    """A name for one run of a streaming query; unique, so two runs may be active at once."""
+    import uuid
+
+    return f"{base}_{uuid.uuid4().hex[:8]}"

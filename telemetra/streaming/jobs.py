@@ -31,7 +31,12 @@ from telemetra.operators.windows import WINDOW_COLUMNS, WINDOW_SIZES_MS, stream_
     window_means
 from telemetra.plans_support import broadcast_if_small
 from telemetra.sources.topics import TopicStore, as_records
-from telemetra.streaming.common import batch_path, rows_dropped_by_watermark, watermark_ms
+from telemetra.streaming.common import (
+    batch_path,
+    query_name,
+    rows_dropped_by_watermark,
+    watermark_ms,
+)
 
 
 @dataclass
@@ -80,7 +85,8 @@ def start_sessionizer(frames: DataFrame, out_root: str, checkpoint_root: str,
         writer = archived.writeStream.format("parquet").partitionBy("event_date")
     archive = (writer.option("path", archive_dir)
                .option("checkpointLocation", os.path.join(checkpoint_root, "archive"))
-               .outputMode("append").trigger(**trigger).queryName("sessionizer_archive").start())
+               .outputMode("append").trigger(**trigger)
+               .queryName(query_name("sessionizer_archive")).start())
     inputs = session_inputs(sensor_allowlist(raw, allow)).withWatermark(
         "event_ts", f"{int(lag_ms)} milliseconds")
     features = sessionize(inputs, gap_ms).select(*FEATURE_COLUMNS)
@@ -89,7 +95,7 @@ def start_sessionizer(frames: DataFrame, out_root: str, checkpoint_root: str,
                 .option("checkpointLocation", os.path.join(checkpoint_root, "sessions"))
                 .foreachBatch(lambda b, i: _publish(b, i, features_dir, store,
                                                     "features-session", session_key_text()))
-                .trigger(**trigger).queryName("sessionizer_sessions").start())
+                .trigger(**trigger).queryName(query_name("sessionizer_sessions")).start())
     return JobRun({"archive": archive, "sessions": sessions},
                   {"raw_archive": archive_dir, "session_features": features_dir})
 
@@ -135,7 +141,7 @@ def start_window_aggregator(frames: DataFrame, out_root: str, checkpoint_root: s
     query = (windows.writeStream.outputMode("append")
              .option("checkpointLocation", os.path.join(checkpoint_root, "windows"))
              .foreachBatch(lambda b, i: _publish(b, i, out_dir, store, topic, window_key_text()))
-             .trigger(**trigger).queryName(f"windows_{topic}").start())
+             .trigger(**trigger).queryName(query_name(f"windows_{topic}")).start())
     return JobRun({"windows": query}, {"windows": out_dir})
 
 
@@ -165,7 +171,8 @@ def start_dedup(frames: DataFrame, out_root: str, checkpoint_root: str, lag_ms:
     out_dir = os.path.join(out_root, "frames")
     query = (deduped.writeStream.format("parquet").option("path", out_dir)
              .option("checkpointLocation", os.path.join(checkpoint_root, "dedup"))
-             .outputMode("append").trigger(**trigger).queryName("dedup_frames").start())
+             .outputMode("append").trigger(**trigger)
+             .queryName(query_name("dedup_frames")).start())
     return JobRun({"dedup": query}, {"frames": out_dir})
 
 

@@ -27,7 +27,7 @@ from telemetra.operators.scoring import (
 from telemetra.operators.sessions import FEATURE_COLUMNS
 from telemetra.sensors import DOMAIN_SENSORS
 from telemetra.sources.topics import TopicStore, as_records
-from telemetra.streaming.common import batch_path
+from telemetra.streaming.common import batch_path, query_name
 from telemetra.streaming.jobs import JobRun, session_key_text
 
 # Where each feature route publishes, and which sensor types it keeps (None keeps all).
@@ -58,7 +58,7 @@ def _start(messages: DataFrame, name: str, checkpoint_root: str, handler, trigge
     return (messages.writeStream.option("checkpointLocation",
                                         os.path.join(checkpoint_root, name))
             .foreachBatch(handler).trigger(**(trigger or {"availableNow": True}))
-            .queryName(name).start())
+            .queryName(query_name(name)).start())
 
 
 def start_feature_route(messages: DataFrame, route: str, out_root: str, checkpoint_root: str,

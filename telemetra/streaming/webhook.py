@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.streaming.common import batch_path
+from telemetra.streaming.common import batch_path, query_name
 from telemetra.streaming.jobs import JobRun
 
 # HTTP statuses that will not succeed on a retry: the alert becomes a dead letter.
@@ -106,6 +106,7 @@ def start_alert_webhook(messages: DataFrame, sender: Callable[[str], int], out_r
 
     query = (messages.filter(F.col("topic") == topic).writeStream
              .option("checkpointLocation", checkpoint).foreachBatch(handle)
-             .trigger(**(trigger or {"availableNow": True})).queryName("alert_webhook").start())
+             .trigger(**(trigger or {"availableNow": True}))
+             .queryName(query_name("alert_webhook")).start())
     return JobRun({"webhook": query}, {"outcomes": outcomes_dir, "dead_letters": letters_dir})
 
