@@ -102,7 +102,7 @@ def start_sessionizer(frames: DataFrame, out_root: str, checkpoint_root: str,
 
 def open_sessions(frames: DataFrame, watermark: int | None, gap_ms: int = 5000,
                   allow: str | None = None) -> DataFrame:
-    """Sessions a finished stream still holds open: their last frame is within a gap of the watermark.
+    """Sessions a finished stream still holds open (last frame within a gap of the watermark).
 
     Only keys with a frame after ``watermark - gap`` can hold an open session, so
     the batch step reads all frames but aggregates just those keys.
