@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.llm.blocks import meeting_blocks
 from telemetra.llm.components import connected_components
 from telemetra.llm.tables import stored
 from telemetra.llm.words import column_as_int64, mix, slices, word_hashes
@@ -154,12 +155,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
              .where("members > 1").groupBy("who", "members", "shingles").agg(F.min("key").alias("key"))
              .select("key", F.ceil(F.col("shingles") / BLOCK_SHINGLES).alias("blocks")))
     # A tile too large for one task is cut into blocks, and every two of its blocks meet.
-    own = F.pmod(F.xxhash64("first_id"), F.col("blocks"))
-    members = (keyed.join(tiles, "key")
-               .select("key", "first_id", "set_id", own.alias("own"),
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-               .select("key", "first_id", "set_id", F.least("own", "other").alias("low"),
-                       F.greatest("own", "other").alias("high")))
+    members = meeting_blocks(keyed.join(tiles, "key").select("key", "first_id", "set_id", "blocks"),
+                             "first_id", "blocks")
     links = (docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("first_id"))
              .select("key", "low", "high", "doc_id", "set_id", "text").groupBy("key", "low", "high")
              .applyInArrow(lambda tile: _links_of_tile(tile, words, percent), "src long, dst long"))

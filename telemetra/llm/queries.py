@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemetra.llm.embedding_dedup import near_duplicate_vectors
 from telemetra.llm.jaccard import jaccard_components
 from telemetra.llm.packing import pack_documents
 from telemetra.llm.tables import read_corpus
+from telemetra.llm.topk_search import nearest_by_inner_product
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 
@@ -28,3 +30,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of 90 percent shared three-word n-grams or more."""
     docs = read_corpus(spark, data_dir, "documents", ["doc_id", "text"])
     return jaccard_components(docs, words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector with all others."""
+    vectors = read_corpus(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return nearest_by_inner_product(vectors, query_step=50, k=5)
+
+
+def deduplicated_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one label linked at a cosine of 0.98 or more, with one kept of each group."""
+    vectors = read_corpus(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    return near_duplicate_vectors(vectors, threshold=0.98)
