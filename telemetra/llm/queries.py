@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetra.llm.embedding_dedup import near_duplicate_vectors
+from telemetra.llm.html_text import extract_main_text
 from telemetra.llm.jaccard import jaccard_components
+from telemetra.llm.language_id import fit_dictionaries, identify_languages
 from telemetra.llm.packing import pack_documents
 from telemetra.llm.tables import read_corpus
 from telemetra.llm.topk_search import nearest_by_inner_product
+from telemetra.llm.url_filter import Rule, judge_urls
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 
@@ -42,3 +46,30 @@ def deduplicated_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of one label linked at a cosine of 0.98 or more, with one kept of each group."""
     vectors = read_corpus(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
     return near_duplicate_vectors(vectors, threshold=0.98)
+
+
+def part_of_documents(parts: int = 5) -> Column:
+    """The part, from 0, that a document belongs to when documents are split for held-out tests."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read_corpus(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    dictionaries = fit_dictionaries(docs.where(part_of_documents() != 0))
+    found = identify_languages(docs.select("doc_id", "text"), dictionaries)
+    return found.select("doc_id", (part_of_documents() == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages", ["page_id", "url", "html"]))
+
+
+URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"),
+             Rule("allow", "org/fr/")]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked."""
+    return judge_urls(read_corpus(spark, data_dir, "pages", ["page_id", "url"]), URL_RULES)
