@@ -35,7 +35,7 @@ _BOILERPLATE_NAMES = {
     "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "reply",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 # Costs in thousandths.  What an element is for outweighs the place it stands in, and both outweigh length.
-_PURPOSE, _PLACE, _LINKS, _LONG, _SHORT, _NEIGHBOUR = 9000, 4000, 3000, 1500, -200, 1000
+_PURPOSE, _PLACE, _LINKS, _LONG, _SHORT, _NEIGHBOUR = 9000, 4000, 3000, 1500, -100, 1000
 
 
 @dataclass
