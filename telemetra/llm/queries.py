@@ -11,7 +11,10 @@ from telemetra.llm.embedding_dedup import near_duplicate_vectors
 from telemetra.llm.html_text import extract_main_text
 from telemetra.llm.jaccard import jaccard_components
 from telemetra.llm.language_id import fit_dictionaries, identify_languages
+from telemetra.llm.line_templates import drop_repeated_lines
+from telemetra.llm.mixing_lm import score_documents
 from telemetra.llm.packing import pack_documents
+from telemetra.llm.sentencepiece_codec import encode_documents
 from telemetra.llm.tables import read_corpus
 from telemetra.llm.topk_search import nearest_by_inner_product
 from telemetra.llm.url_filter import Rule, judge_urls
@@ -73,3 +76,21 @@ URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("bloc
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked."""
     return judge_urls(read_corpus(spark, data_dir, "pages", ["page_id", "url"]), URL_RULES)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document has."""
+    return drop_repeated_lines(read_corpus(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    docs = read_corpus(spark, data_dir, "documents", ["doc_id", "text"])
+    return encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of four fifths of them."""
+    docs = read_corpus(spark, data_dir, "documents", ["doc_id", "text"])
+    return score_documents(docs, part_of_documents() == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
