@@ -26,7 +26,7 @@ from telemetra.llm.words import _BYTE_VALUES, _UP, mix, slices, span_hashes, tex
 FREQUENT_SHARE = 2**-20
 SPELLING_SAMPLE = 1 << 16
 _LETTERS = (2, 3, 4, 6)
-_SLOT_BITS = (16, 18, 20, 21, 22)
+_SLOT_BITS = (16, 18, 19, 20, 21)
 _GATES = 4
 _BATCH = 1 << 23
 # How many words of a text weigh as much as the fixed model.
@@ -77,7 +77,7 @@ def fit_speller(words: pa.Array, counts: np.ndarray, held: np.ndarray) -> Spelle
 
     Held words stand for those that the tables have not seen.
     """
-    totals = [np.zeros((2, 1 << size)) for size in _SLOT_BITS]
+    totals = [np.zeros((2, 1 << size), np.float32) for size in _SLOT_BITS]
     data, contexts, starts = _contexts(words)
     weight = np.repeat(np.where(held, 0.0, counts), np.diff(starts))
     for bit, slots in _bits(data, contexts):
