@@ -10,7 +10,8 @@ from telemetra.llm.language_id import fit_dictionaries, identify_languages
 from telemetra.llm.line_templates import drop_repeated_lines
 from telemetra.llm.packing import pack_documents
 from telemetra.llm.queries import BYTE_LEVEL_VOCABULARY, tokenizer_file
-from telemetra.llm.tables import stored
+from telemetra.llm.tables import SMALL_BYTES, stored
+from telemetra.plans_support import broadcast_if_small
 from telemetra.runtime import ship_package
 
 
@@ -32,9 +33,9 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word n-grams, keep the one with the smallest doc_id."""
     ship_package(spark)
-    groups = stored(jaccard_components(docs, words=5, percent=80), "groups")
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    groups = jaccard_components(docs, words=5, percent=80)
+    others = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "others")
+    return docs.join(broadcast_if_small(others, SMALL_BYTES), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.blocks import meeting_blocks
 from telemetra.llm.components import connected_components
-from telemetra.llm.tables import stored
+from telemetra.llm.tables import SMALL_BYTES, stored
 from telemetra.llm.words import column_as_int64, mix, slices, word_hashes
+from telemetra.plans_support import broadcast_if_small
 
 TABLES = 32
 # Shingles in one block of a tile; a task holds two blocks.
@@ -155,9 +156,12 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
              .where("members > 1").groupBy("who", "members", "shingles").agg(F.min("key").alias("key"))
              .select("key", F.ceil(F.col("shingles") / BLOCK_SHINGLES).alias("blocks")))
     # A tile too large for one task is cut into blocks, and every two of its blocks meet.
-    members = meeting_blocks(keyed.join(tiles, "key").select("key", "first_id", "set_id", "blocks"),
-                             "first_id", "blocks")
-    links = (docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("first_id"))
+    members = stored(meeting_blocks(
+        keyed.join(tiles, "key").select("key", "first_id", "set_id", "blocks"), "first_id", "blocks").drop("own"),
+        "members")
+    # Few documents are in any tile; while their list is small, only their texts are shuffled.
+    links = (docs.select("doc_id", "text")
+             .join(broadcast_if_small(members, SMALL_BYTES), F.col("doc_id") == F.col("first_id"))
              .select("key", "low", "high", "doc_id", "set_id", "text").groupBy("key", "low", "high")
              .applyInArrow(lambda tile: _links_of_tile(tile, words, percent), "src long, dst long"))
     groups = sets.select("set_id", "first_id").join(

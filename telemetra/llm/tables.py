@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.runtime import new_work_dir, ship_package
 
+# Largest size, as stored, of a table that is sent to every executor; in memory it takes several times that.
+SMALL_BYTES = 16 << 20
+
 
 def read_corpus(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:
     """The named columns of ``<root>/<name>.parquet``; workers can import this package afterwards."""
