@@ -12,22 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from telemetra.functions.text import strip
-
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 
-def object_doc(text: Column) -> Column:
-    """The parsed variant when ``text`` is a JSON object, else null.
+# Stands after the text when it is parsed; no text holds it by chance.
+_END_MARK = "end-of-text-7f3a91c2"
+
+
+def whole_json(text: Column) -> Column:
+    """The parsed variant when all of ``text`` is one JSON value, else null.
 
-    ``try_parse_json`` stops after the first complete value and ignores what
-    follows, so text must also end with the object's closing brace (trailing
-    words after an object are rejected).
+    ``try_parse_json`` stops after the first complete value and ignores what follows.  As the
+    first element of an array that a mark closes, the text must be one value for the mark to come second.
     """
-    doc = F.try_parse_json(text)
-    closed = F.endswith(strip(text), F.lit("}"))
-    return F.when(closed & F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), doc)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.when(F.try_variant_get(array, "$[1]", "string") == _END_MARK,
+                  F.try_variant_get(array, "$[0]", "variant"))
+
+
+def object_doc(text: Column) -> Column:
+    """The parsed variant when ``text`` is a JSON object and nothing else, else null."""
+    doc = whole_json(text)
+    return F.when(F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), doc)
 
 
 def field_type(doc: Column, name: str) -> Column:

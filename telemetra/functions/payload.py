@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
+from telemetra.functions.jsonrec import whole_json
 from telemetra.functions.text import strip, utf8_text
 
 BYTE_STATS_TYPE = StructType([
@@ -141,12 +142,10 @@ def reading_value(payload: Column) -> Column:
     text = strip(utf8_text(payload))
     first = F.substring(text, 1, 1)
     # Parse only text that starts like JSON; binary samples never reach the parser.
-    # The parser ignores text after the first value, so the text must also end
-    # with the closer that matches its opening character.
     last = F.substring(text, -1, 1)
     closed = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
               | ((first == '"') & (last == '"') & (F.length(text) > 1)))
-    doc = F.when(closed, F.try_parse_json(text))
+    doc = F.when(closed, whole_json(text))
 
     def field(path: str) -> Column:
         return _numeric(F.try_variant_get(doc, path, "string"))

@@ -23,11 +23,13 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Colum
     """One row per ``key``: the row whose ``order`` tuple is greatest.
 
     Struct ordering compares fields left to right, strings in byte order,
-    nulls lowest.  Output columns and their order equal the input's.
+    nulls lowest.  Rows with equal tuples are told apart by a hash, so the
+    choice does not depend on how rows are dealt out.  Output columns and their order equal the input's.
     """
     columns = df.columns
     row = F.struct(*[F.col(c) for c in columns])
-    rank = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order))])
+    rank = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order))],
+                    F.xxhash64(*columns).alias("_tie"))
     picked = df.groupBy(*key).agg(F.max_by(row, rank).alias("_row"))
     return picked.select(*[F.col("_row")[c].alias(c) for c in columns])
 

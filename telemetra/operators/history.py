@@ -3,7 +3,7 @@
 Each stored table is read through its read rule, filtered by a literal,
 case-insensitive search term and cut to the newest ``limit`` rows.  The read
 rule is applied only to the keys of the newest matching versions (see
-:func:`newest_current_matches`), the cuts are top-k (``orderBy().limit()``
+:func:`current_matches`), the cuts are top-k (``orderBy().limit()``
 plans as TakeOrderedAndProject: each task keeps only its own k best rows), so
 no step sorts or shuffles a whole table, and the 1-based position is computed
 over at most k rows.
@@ -71,63 +71,21 @@ def inspector(df: DataFrame, *, id: Column, topic: str, event_type: Column, devi
     )
 
 
-# Most candidate keys collected to the driver before falling back to the distributed rule.
-MAX_CANDIDATES = 100_000
+def current_matches(rows: DataFrame, key: list[str], order: list, time_col: str,
+                    match: Column) -> DataFrame:
+    """Rows that match the search and are what the table's read rule keeps for their key.
 
-
-def newest_current_matches(rows: DataFrame, key: list[str], order: list, time_col: str,
-                           rank_id: Column, match: Column, limit: int) -> DataFrame:
-    """Rows that hold the ``limit`` newest matches of the table read through its rule.
-
-    The read rule keeps the newest version per key; the answer is the newest
-    ``limit`` of those kept versions that match the search.  Instead of
-    deduplicating the whole table, take the newest ``m`` matching versions (a
-    per-task top-k, no shuffle of the table), collect their keys (at most
-    ``m``, so broadcasting them is bounded by the page size, not the data), and
-    apply the read rule to those keys' versions only.  A kept version that
-    ranks no later than the last of the ``m`` taken cannot be overtaken by a
-    key outside them, so once ``limit`` such versions exist the answer is
-    exact; otherwise ``m`` grows and the step repeats, up to ``MAX_CANDIDATES``,
-    past which the whole-table rule is used.
+    The rule keeps the greatest ``order`` tuple per key, which starts with ``time_col``.  A key
+    can only answer if a version of its newest time matches, and two times per key tell that; whole
+    rows, payloads included, are compared for those keys alone.
     """
-    spark = rows.sparkSession
-    m = max(4 * limit, 64)
-    matching = rows.filter(match)
-    key_schema = rows.select(*key).schema
-    while True:
-        if m > MAX_CANDIDATES:
-            # Most newest versions are superseded: fall back to the distributed rule
-            # (newest row per key over the whole table) rather than grow the driver's share.
-            return latest_by_key(rows, key, order).filter(match)
-        top = (matching.select(*key, F.col(time_col).alias("_t"), rank_id.alias("_id"))
-               .orderBy(F.col("_t").desc_nulls_last(), F.col("_id").asc_nulls_first())
-               .limit(m).collect())
-        keys = spark.createDataFrame([tuple(r[c] for c in key) for r in top], key_schema)
-        versions = rows.join(F.broadcast(keys.distinct()), on=key, how="left_semi").select(
-            *rows.columns)
-        # At most one kept version per collected key: bounded by m, not by the table.
-        current = (latest_by_key(versions, key, order).filter(match)
-                   .withColumn("_id", rank_id).collect())
-        if len(top) < m:
-            kept = current
-        else:
-            last = (top[-1]["_t"], top[-1]["_id"])
-            kept = [r for r in current if _ranks_no_later(r[time_col], r["_id"], last)]
-            if len(kept) < limit:
-                m *= 4
-                continue
-        return spark.createDataFrame([tuple(r[c] for c in rows.columns) for r in kept],
-                                     rows.schema)
-
-
-def _ranks_no_later(t, rid, last) -> bool:
-    """Whether (t, rid) comes no later than ``last`` in newest-first, id-ascending order."""
-    last_t, last_id = last
-    if t is None or last_t is None:
-        return last_t is None
-    if t != last_t:
-        return t > last_t
-    return rid is None or (last_id is not None and rid <= last_id)
+    times = rows.groupBy(*key).agg(
+        F.max(time_col).alias("_newest"), F.max(F.when(match, F.col(time_col))).alias("_matching"),
+        F.count_if(match).alias("_matches"))
+    able = times.filter((F.col("_matches") > 0) & F.col("_newest").eqNullSafe(F.col("_matching")))
+    newest_rows = rows.join(able.select(*key, "_newest"), on=key).filter(
+        F.col(time_col).eqNullSafe(F.col("_newest"))).select(*rows.columns)
+    return latest_by_key(newest_rows, key, order).filter(match)
 
 
 def newest(df: DataFrame, limit: int) -> DataFrame:
@@ -158,8 +116,7 @@ def _json_object_doc(text: Column) -> Column:
 def raw_history(raw: DataFrame, search: str, limit: int) -> DataFrame:
     """Stored raw rows (newest per event id; ties: greatest payload) matching id or payload."""
     match = any_contains_ci([F.col("event_id"), F.col("payload")], search)
-    rows = newest_current_matches(raw, ["event_id"], ["ts", "payload"], "ts",
-                                  F.col("event_id"), match, limit)
+    rows = current_matches(raw, ["event_id"], ["ts", "payload"], "ts", match)
     doc = _json_object_doc(F.col("payload"))
     etype = _string_field(doc, "event_type")
     dev = _string_field(doc, "device_id")
@@ -181,9 +138,7 @@ def _store_summary(event_type: str) -> Column:
 def session_history(sessions: DataFrame, search: str, limit: int) -> DataFrame:
     match = any_contains_ci(
         [F.col(c) for c in ("event_id", "device_id", "session_id", "sensor_type")], search)
-    rows = newest_current_matches(sessions, list(SESSION_NATURAL_KEY),
-                                  ["inserted_at", "event_id"], "inserted_at", F.col("event_id"),
-                                  match, limit)
+    rows = current_matches(sessions, list(SESSION_NATURAL_KEY), ["inserted_at", "event_id"], "inserted_at", match)
     topic, etype = TABLE_TOPICS["session_rows"]
     shaped = inspector(
         rows, id=F.col("event_id"), topic=topic, event_type=F.lit(etype),
@@ -199,8 +154,7 @@ def result_history(results: DataFrame, search: str, limit: int) -> DataFrame:
     match = any_contains_ci(
         [F.col(c) for c in ("event_id", "device_id", "session_id", "label", "model_version")],
         search)
-    rows = newest_current_matches(results, ["event_id"], ["created_at", "label"], "created_at",
-                                  F.col("event_id"), match, limit)
+    rows = current_matches(results, ["event_id"], ["created_at", "label"], "created_at", match)
     topic, etype = TABLE_TOPICS["result_rows"]
     shaped = inspector(
         rows, id=F.col("event_id"), topic=topic, event_type=F.lit(etype),
@@ -216,8 +170,7 @@ def alert_history(alerts: DataFrame, search: str, limit: int) -> DataFrame:
     match = any_contains_ci(
         [F.col(c) for c in ("device_id", "session_id", "label", "model_version")], search)
     alert_id = key_hash("device_id", "session_id", "sensor_type", "model_version")
-    rows = newest_current_matches(alerts, ["event_id"], ["created_at", "label"], "created_at",
-                                  alert_id, match, limit)
+    rows = current_matches(alerts, ["event_id"], ["created_at", "label"], "created_at", match)
     topic, etype = TABLE_TOPICS["alert_rows"]
     shaped = inspector(
         rows, id=key_hash("device_id", "session_id", "sensor_type", "model_version"),
@@ -232,8 +185,7 @@ def alert_history(alerts: DataFrame, search: str, limit: int) -> DataFrame:
 
 def window_history(windows: DataFrame, table: str, search: str, limit: int) -> DataFrame:
     match = any_contains_ci([F.col("device_id"), F.col("sensor_type")], search)
-    rows = newest_current_matches(windows, list(WINDOW_NATURAL_KEY), ["inserted_at", "count"],
-                                  "inserted_at", key_hash(*WINDOW_NATURAL_KEY), match, limit)
+    rows = current_matches(windows, list(WINDOW_NATURAL_KEY), ["inserted_at", "count"], "inserted_at", match)
     topic, etype = TABLE_TOPICS[table]
     shaped = inspector(
         rows, id=key_hash(*WINDOW_NATURAL_KEY), topic=topic, event_type=F.lit(etype),

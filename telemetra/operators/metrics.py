@@ -16,8 +16,9 @@ SECOND_US = 1_000_000
 def recent_alert_count(alerts: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:
     """One row: distinct alert ids whose latest ``created_at`` is after ``as_of - hours``."""
     cutoff = ts_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
-    latest = alerts.groupBy("event_id").agg(F.max("created_at").alias("created_at"))
-    return latest.agg(F.count(F.when(F.col("created_at") > cutoff, 1)).alias("alerts_24h"))
+    # The latest version is after the cutoff exactly if any version is.
+    return alerts.filter(F.col("created_at") > cutoff).agg(
+        F.count_distinct("event_id").alias("alerts_24h"))
 
 
 def _latest_ts(raw: DataFrame):
@@ -28,8 +29,8 @@ def _latest_ts(raw: DataFrame):
 def throughput_last_second(raw: DataFrame) -> DataFrame:
     """One row: raw rows inserted in the last second before the newest insert."""
     as_of = _latest_ts(raw)
-    return raw.agg(F.count(F.when(F.col("ts") > as_of - F.expr("INTERVAL 1 SECOND"), 1))
-                   .alias("rows"))
+    return raw.filter(F.col("ts") > as_of - F.expr("INTERVAL 1 SECOND")).agg(
+        F.count(F.lit(1)).alias("rows"))
 
 
 def throughput_series(raw: DataFrame, points: int = 30) -> DataFrame:
@@ -41,7 +42,8 @@ def throughput_series(raw: DataFrame, points: int = 30) -> DataFrame:
     as_of = _latest_ts(raw)
     age_us = F.unix_micros(as_of) - F.unix_micros(F.col("ts"))
     counted = (
-        raw.select(F.floor(age_us / F.lit(SECOND_US)).cast("bigint").alias("k"))
+        raw.filter(F.col("ts") > as_of - F.make_dt_interval(secs=F.lit(points)))
+        .select(F.floor(age_us / F.lit(SECOND_US)).cast("bigint").alias("k"))
         .filter((F.col("k") >= 0) & (F.col("k") < points))
         .groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
     )

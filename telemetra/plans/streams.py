@@ -10,9 +10,11 @@ resumes from committed progress.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemetra import schemas
 from telemetra.functions.core import key_hash
@@ -32,12 +34,16 @@ from telemetra.operators.tables import SESSION_NATURAL_KEY, table_defaults
 from telemetra.operators.windows import WINDOW_COLUMNS
 from telemetra.runtime import apply_job_conf, new_work_dir
 from telemetra.sensors import ENV_SENSORS, HEALTH_SENSORS, POWER_SENSORS
-from telemetra.sources.tables import read_table, write_new_table
+from telemetra.sources.tables import read_if_written, read_table, write_new_table
 from telemetra.sources.topics import TopicStore
 from telemetra.streaming import jobs, topic_jobs
 from telemetra.streaming.common import query_name, run_to_completion, stream_table
 
 
+REJECTED = (StructType().add("topic", "string").add("partition", "integer").add("offset", "long")
+            .add("reason", "string"))
+
+
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str, TopicStore]:
     root = new_work_dir(spark, name)
     return (os.path.join(root, "out"), os.path.join(root, "checkpoints"),
@@ -183,12 +189,8 @@ def merge_feature_streams_job(spark: SparkSession, data_dir: str, table_path: st
         F.current_timestamp().alias("inserted_at"))
     if table_path is None:
         return write_new_table(shaped, new_work_dir(spark, "merged-sessions"))
-    try:
-        existing = spark.read.schema(schemas.SESSION_ROWS).parquet(table_path)
-        fresh = shaped.join(existing.select(*SESSION_NATURAL_KEY), list(SESSION_NATURAL_KEY),
-                            "left_anti")
-    except Exception:
-        fresh = shaped
+    existing = read_if_written(spark, table_path, schemas.SESSION_ROWS)
+    fresh = shaped.join(existing.select(*SESSION_NATURAL_KEY), list(SESSION_NATURAL_KEY), "left_anti")
     fresh.write.mode("append").parquet(table_path)
     return spark.read.schema(schemas.SESSION_ROWS).parquet(table_path)
 
@@ -208,17 +210,18 @@ def table_loader_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Table defaults: insert time now, source ``ingest`` for raw rows, and for
     derived rows without one an ``event_id`` hashed from the natural key.
-    Returns the row count written per table.
+    Messages that do not decode go to a table of their own with the reason.  Returns the row count
+    written per table.
     """
     apply_job_conf(spark)
     messages = read_table(spark, data_dir, "messages")
     now = F.current_timestamp()
-    raw, _ = decode.ingest_raw_rows(messages)
-    sessions, _ = decode.decode_session_records(
+    raw, bad_raw = decode.ingest_raw_rows(messages)
+    sessions, bad_sessions = decode.decode_session_records(
         messages, ["features-session", "features-health", "features-base"])
-    windows, _ = decode.decode_window_records(messages)
-    results, _ = decode.decode_result_records(messages)
-    alerts, _ = decode.decode_result_records(messages, "inference-alerts", with_threshold=True)
+    windows, bad_windows = decode.decode_window_records(messages)
+    results, bad_results = decode.decode_result_records(messages)
+    alerts, bad_alerts = decode.decode_result_records(messages, "inference-alerts", with_threshold=True)
     staged = {
         "raw_archive": raw.drop("partition", "offset"),
         "session_rows": sessions.select(*FEATURE_COLUMNS),
@@ -229,6 +232,9 @@ def table_loader_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "alert_rows": alerts.drop("topic", "partition", "offset"),
     }
     staged = {name: table_defaults(df, name, now) for name, df in staged.items()}
+    rejects = [bad.select("topic", "partition", "offset", "reason") for bad in
+               (bad_raw, bad_sessions, bad_windows, bad_results, bad_alerts)]
+    staged["rejected_messages"] = reduce(DataFrame.unionByName, rejects)
     root = new_work_dir(spark, "table-loader")
     counts = []
     for name, df in staged.items():
@@ -255,12 +261,16 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cp = os.path.join(root, "checkpoints")
     messages = stream_table(spark, data_dir, "messages").filter(
         F.col("topic") == decode.RAW_TOPIC)
-    envelopes_dir = os.path.join(root, "frames")
+    envelopes_dir, rejects_dir = os.path.join(root, "frames"), os.path.join(root, "rejected_messages")
+
+    def store_decoded(batch: DataFrame, batch_id: int) -> None:
+        accepted, rejected = decode.decode_envelopes(batch)
+        for rows, folder in ((accepted.drop("partition", "offset"), envelopes_dir),
+                             (rejected.select("topic", "partition", "offset", "reason"), rejects_dir)):
+            rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+
     decoded = (messages.writeStream.option("checkpointLocation", os.path.join(cp, "decode"))
-               .foreachBatch(lambda b, i: decode.decode_envelopes(b)[0]
-                             .drop("partition", "offset")
-                             .write.mode("overwrite").parquet(
-                                 os.path.join(envelopes_dir, f"batch_id={i}")))
+               .foreachBatch(store_decoded)
                .trigger(availableNow=True).queryName(query_name("decode")).start())
     run_to_completion(decoded)
     frames_stream = spark.readStream.schema(schemas.ENVELOPE).parquet(envelopes_dir)
@@ -296,6 +306,7 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "power_windows": power_windows,
         "result_rows": stored_results,
         "alert_rows": stored_alerts,
+        "rejected_messages": jobs.read_batches(spark, rejects_dir, REJECTED),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
              for n, df in outputs.items()]

@@ -42,7 +42,8 @@ def apply_job_conf(spark: SparkSession) -> None:
     """Apply the per-query settings the jobs rely on to an existing session."""
     for key in ("spark.sql.session.timeZone",
                 "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition",
-                "spark.sql.variant.allowDuplicateKeys"):
+                "spark.sql.variant.allowDuplicateKeys",
+                "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
@@ -62,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="telemetra-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

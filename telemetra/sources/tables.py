@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetra import schemas
@@ -65,6 +66,16 @@ def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return back.select(*df.columns)
 
 
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a Parquet folder that may not exist yet: no rows then, but any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_widened_raw(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read raw-table files of the old four-column and the thirteen-column layout as one table.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from telemetra.sources.tables import read_if_written
 from telemetra.functions.core import event_time_ms
 from telemetra.operators.frames import extract_readings, raw_archive_rows, raw_frames, \
     sensor_allowlist, sensor_in
@@ -178,11 +179,7 @@ def start_dedup(frames: DataFrame, out_root: str, checkpoint_root: str, lag_ms:
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder of per-batch outputs (empty when nothing was written)."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in schema.fields])
+    return read_if_written(spark, path, schema).select(*[f.name for f in schema.fields])
 
 
 def late_rows(run: JobRun) -> int:

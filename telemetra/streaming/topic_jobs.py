@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.sources.tables import read_if_written
 from telemetra.operators import decode
 from telemetra.operators.scoring import (
     ALERT_COLUMNS,
@@ -204,11 +205,8 @@ def read_routed(spark, tables_root: str, tables: Sequence[str]) -> DataFrame:
     parts = []
     for t in tables:
         path = os.path.join(tables_root, t)
-        try:
-            parts.append(spark.read.schema(schema).parquet(path).select(
-                "topic", "partition", "offset", "target_table", "payload"))
-        except Exception:
-            continue
+        parts.append(read_if_written(spark, path, schema).select(
+            "topic", "partition", "offset", "target_table", "payload"))
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]

@@ -54,6 +54,11 @@ def _deliver_partition(sender: Callable[[str], int]):
         for pdf in batches:
             statuses, outcomes, errors = [], [], []
             for body in pdf["payload"]:
+                if body is None:  # nothing to post
+                    statuses.append(None)
+                    outcomes.append("dead_letter")
+                    errors.append("null value")
+                    continue
                 status = int(sender(body))
                 if 200 <= status < 300:
                     statuses.append(status)
@@ -67,7 +72,7 @@ def _deliver_partition(sender: Callable[[str], int]):
                     raise DeliveryError(f"webhook answered HTTP {status}")
             yield pd.DataFrame({
                 "topic": pdf["topic"], "partition": pdf["partition"], "offset": pdf["offset"],
-                "status": statuses, "outcome": outcomes, "error": errors,
+                "status": pd.array(statuses, "Int32"), "outcome": outcomes, "error": errors,
                 "payload": pdf["payload"],
             })
     return run
@@ -97,12 +102,13 @@ def start_alert_webhook(messages: DataFrame, sender: Callable[[str], int], out_r
     letters_dir = os.path.join(out_root, "dead_letters")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        outcomes = deliver_alerts(batch.filter(F.col("value").isNotNull()), sender).persist()
-        outcomes.write.mode("overwrite").parquet(batch_path(outcomes_dir, batch_id))
+        # The stored outcomes are read back, so that nothing makes an alert go out twice.
+        path = batch_path(outcomes_dir, batch_id)
+        deliver_alerts(batch, sender).write.mode("overwrite").parquet(path)
+        outcomes = batch.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(path)
         (dead_letter_records(outcomes).select(F.to_json(F.struct("error", "kafka", "payload"))
                                               .alias("value"))
          .write.mode("overwrite").parquet(batch_path(letters_dir, batch_id)))
-        outcomes.unpersist()
 
     query = (messages.filter(F.col("topic") == topic).writeStream
              .option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def test_newest_matches_equal_plain_rule(spark, data_root, folder, table, search
     rows = read_table(spark, os.path.join(data_root, folder), table)
     match = any_contains_ci([F.col(c) for c in searched], search)
     plain = latest_by_key(rows, key, order).filter(match)
-    fast = history.newest_current_matches(rows, key, order, time_col, rank_id(), match, limit)
+    fast = history.current_matches(rows, key, order, time_col, match)
 
     def top(df):
         return df.orderBy(F.col(time_col).desc_nulls_last(),
@@ -50,11 +51,14 @@ def test_newest_matches_equal_plain_rule(spark, data_root, folder, table, search
     assert rows_of_spark(top(fast)) == rows_of_spark(top(plain))
 
 
-def test_fallback_when_candidates_are_capped(spark, data_root, monkeypatch):
-    monkeypatch.setattr(history, "MAX_CANDIDATES", 10)
-    key, order, time_col, rank_id, searched = TABLES["raw_archive"]
-    rows = read_table(spark, os.path.join(data_root, "odd"), "raw_archive")
-    match = any_contains_ci([F.col(c) for c in searched], "e")
-    plain = latest_by_key(rows, key, order).filter(match)
-    fast = history.newest_current_matches(rows, key, order, time_col, rank_id(), match, 50)
-    assert rows_of_spark(fast) == rows_of_spark(plain)
+def test_times_do_not_depend_on_the_time_zone_of_this_machine(spark, monkeypatch):
+    """An hour that summer time repeats keeps its place."""
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        raw = spark.sql("""SELECT 'e1' AS event_id, TIMESTAMP '2026-11-01 06:30:00 UTC' AS ts, 'p' AS payload""")
+        kept = history.current_matches(raw, ["event_id"], ["ts", "payload"], "ts", F.lit(True))
+        assert kept.select(F.unix_seconds("ts")).first()[0] == 1793514600
+    finally:
+        monkeypatch.undo()
+        time.tzset()
