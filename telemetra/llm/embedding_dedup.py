@@ -74,8 +74,9 @@ def _links_of_bucket(tile: pa.Table, threshold: float) -> pa.Table:
             if group[i] != g:
                 forest.append((ids[i], ids[j]))
                 group[group == g] = group[i]
-    keys, table = bucket_keys(unit), tile.column("table")[0].as_py()
-    for earlier in range(table if near.any() else 0):
+    table = tile.column("table")[0].as_py() if near.any() else 0
+    keys = bucket_keys(unit) if table else None
+    for earlier in range(table):
         near &= keys[:, earlier, None] != keys[None, :, earlier]
     own = column_as_int64(tile.column("own"))
     if tile.column("low")[0] != tile.column("high")[0]:
