@@ -13,7 +13,7 @@ from telemetra.operators.sessions import (
     frame_summaries,
     inputs_from_summaries,
     session_features,
-    sessionize,
+    sessionize_by_parts,
 )
 from telemetra.sensors import RAW_FRAME
 from telemetra.runtime import apply_job_conf
@@ -38,7 +38,7 @@ def deduped_session_features_report(spark: SparkSession, data_dir: str,
     summaries = frame_summaries(read_table(spark, data_dir, "frames"))
     first = first_copy_per_event(summaries)
     raw = first.filter(F.col("event_type") == RAW_FRAME)
-    return sessionize(inputs_from_summaries(raw), gap_ms).select(*FEATURE_COLUMNS)
+    return sessionize_by_parts(inputs_from_summaries(raw), gap_ms).select(*FEATURE_COLUMNS)
 
 
 def frame_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Each query starts the job's Structured Streaming queries with an
 available-now trigger over the table's closed files, waits for them, and
-returns what the job wrote, read back.  Checkpoints and outputs live in a new
-folder under the shared checkpoint folder, so a rerun of the same folder
-resumes from committed progress.
+returns what the job wrote, read back.  Checkpoints and outputs live in ``work_dir``;
+a later run with the same folder resumes from committed progress.  Without one,
+a new folder under the shared checkpoint folder is taken.
 """
 
 from __future__ import annotations
@@ -44,21 +44,21 @@ REJECTED = (StructType().add("topic", "string").add("partition", "integer").add(
             .add("reason", "string"))
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str, TopicStore]:
-    root = new_work_dir(spark, name)
+def _dirs(spark: SparkSession, name: str, work_dir: str | None = None) -> tuple[str, str, TopicStore]:
+    root = work_dir or new_work_dir(spark, name)
     return (os.path.join(root, "out"), os.path.join(root, "checkpoints"),
             TopicStore(root=os.path.join(root, "topics")))
 
 
 def run_sessionizer(spark: SparkSession, data_dir: str, gap_ms: int = 5000, lag_ms: int = 5000,
-                    allow: str | None = None, close_at_end: bool = True) -> DataFrame:
+                    allow: str | None = None, close_at_end: bool = True,
+                    work_dir: str | None = None) -> DataFrame:
     """Stream frames into session features; archive every frame; publish keyed features.
 
-    Sessions still open when the finite input ends are closed by a bounded batch
-    step over the keys active within one gap of the final watermark.
+    Sessions still open when the finite input ends are added from the stream's state.
     """
     apply_job_conf(spark)
-    out, cp, store = _dirs(spark, "sessionizer")
+    out, cp, store = _dirs(spark, "sessionizer", work_dir)
     run = jobs.start_sessionizer(stream_table(spark, data_dir, "frames"), out, cp, gap_ms,
                                  lag_ms, allow, store=store)
     run_to_completion(*run.queries.values())
@@ -66,91 +66,99 @@ def run_sessionizer(spark: SparkSession, data_dir: str, gap_ms: int = 5000, lag_
     emitted = jobs.read_batches(spark, run.outputs["session_features"], schemas.SESSION_FEATURE)
     if not close_at_end:
         return emitted
-    wm = jobs.final_watermark(run, "sessions")
-    still_open = jobs.open_sessions(read_table(spark, data_dir, "frames"), wm, gap_ms, allow)
-    return emitted.unionByName(still_open)
+    return emitted.unionByName(jobs.open_sessions(spark, run.checkpoints["sessions"]))
 
 
-def _run_windows(spark: SparkSession, data_dir: str, sensors, topic: str) -> DataFrame:
+def _run_windows(spark: SparkSession, data_dir: str, sensors, topic: str,
+                 work_dir: str | None) -> DataFrame:
     apply_job_conf(spark)
-    out, cp, store = _dirs(spark, topic)
+    out, cp, store = _dirs(spark, topic, work_dir)
     run = jobs.start_window_aggregator(stream_table(spark, data_dir, "frames"), out, cp,
                                        sensors, topic, store=store)
     run_to_completion(*run.queries.values())
     jobs.write_run_report(spark, run, os.path.join(out, "run_report"))
     emitted = jobs.read_batches(spark, run.outputs["windows"], schemas.WINDOW_FEATURE)
-    wm = jobs.final_watermark(run, "windows")
-    still_open = jobs.open_windows(read_table(spark, data_dir, "frames"), wm, sensors)
+    still_open = jobs.open_windows(spark, run.checkpoints["windows"])
     return emitted.unionByName(still_open).select(*WINDOW_COLUMNS)
 
 
-def run_env_aggregator(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_env_aggregator(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Env sensor readings streamed into 1 and 5 minute window means."""
-    return _run_windows(spark, data_dir, ENV_SENSORS, "env-features")
+    return _run_windows(spark, data_dir, ENV_SENSORS, "env-features", work_dir)
 
 
-def run_power_aggregator(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_power_aggregator(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Power sensor readings streamed into 1 and 5 minute window means."""
-    return _run_windows(spark, data_dir, POWER_SENSORS, "power-features")
+    return _run_windows(spark, data_dir, POWER_SENSORS, "power-features", work_dir)
 
 
-def run_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """The frame stream with redelivered events removed, each event id kept once."""
-    out, cp, _ = _dirs(spark, "dedup")
+    out, cp, _ = _dirs(spark, "dedup", work_dir)
     run = jobs.start_dedup(stream_table(spark, data_dir, "frames"), out, cp)
     run_to_completion(*run.queries.values())
     return jobs.read_batches(spark, run.outputs["frames"], schemas.ENVELOPE)
 
 
-def _run_route(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
-    out, cp, store = _dirs(spark, f"feature-{route}")
+def _run_route(spark: SparkSession, data_dir: str, route: str, work_dir: str | None) -> DataFrame:
+    out, cp, store = _dirs(spark, f"feature-{route}", work_dir)
     run = topic_jobs.start_feature_route(stream_table(spark, data_dir, "messages"), route, out,
                                          cp, store)
     run_to_completion(*run.queries.values())
     return jobs.read_batches(spark, run.outputs[route], schemas.SESSION_FEATURE)
 
 
-def run_feature_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_base(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Every session feature record republished to the base topic."""
-    return _run_route(spark, data_dir, "base")
+    return _run_route(spark, data_dir, "base", work_dir)
 
 
-def run_feature_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_health(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Session feature records of health sensors routed to the health topic."""
-    return _run_route(spark, data_dir, "health")
+    return _run_route(spark, data_dir, "health", work_dir)
 
 
-def run_feature_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_power(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Session feature records of power sensors routed to the power topic."""
-    return _run_route(spark, data_dir, "power")
+    return _run_route(spark, data_dir, "power", work_dir)
 
 
-def run_feature_env(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_env(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Session feature records of env sensors routed to the env topic."""
-    return _run_route(spark, data_dir, "env")
+    return _run_route(spark, data_dir, "env", work_dir)
 
 
-def run_inference_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_inference_trigger(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Health session feature records turned into scoring requests."""
-    out, cp, store = _dirs(spark, "inference-trigger")
+    out, cp, store = _dirs(spark, "inference-trigger", work_dir)
     run = topic_jobs.start_inference_trigger(stream_table(spark, data_dir, "messages"), out, cp,
                                              store)
     run_to_completion(*run.queries.values())
     return jobs.read_batches(spark, run.outputs["requests"], schemas.REQUEST)
 
 
-def run_inference_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_inference_service(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Scoring requests scored by the variance model; alerts published on the side."""
-    out, cp, store = _dirs(spark, "inference-service")
+    out, cp, store = _dirs(spark, "inference-service", work_dir)
     run = topic_jobs.start_inference_service(stream_table(spark, data_dir, "messages"), out, cp,
                                              store)
     run_to_completion(*run.queries.values())
     return jobs.read_batches(spark, run.outputs["results"], schemas.RESULT)
 
 
-def run_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_raw_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Raw topic messages decoded by content type and appended to the raw table."""
-    out, cp, _ = _dirs(spark, "raw-ingest")
+    out, cp, _ = _dirs(spark, "raw-ingest", work_dir)
     run = topic_jobs.start_raw_ingest(stream_table(spark, data_dir, "messages"), out, cp)
     run_to_completion(*run.queries.values())
     schema = schemas.StructType(
@@ -160,9 +168,10 @@ def run_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_batches(spark, run.outputs["raw_rows"], schema)
 
 
-def run_ingest_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ingest_consumer(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """Topic records routed to their stored tables, with retries and dead letters."""
-    out, cp, _ = _dirs(spark, "ingest-consumer")
+    out, cp, _ = _dirs(spark, "ingest-consumer", work_dir)
     tables_root = os.path.join(out, "tables")
     run = topic_jobs.start_ingest_consumer(stream_table(spark, data_dir, "messages"),
                                            tables_root, cp, os.path.join(out, "dead_letters"))
@@ -247,17 +256,18 @@ def table_loader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_stream_job(spark: SparkSession, data_dir: str, work_dir: str | None = None
+    ) -> DataFrame:
     """The whole flow from raw topic messages to raw, session, window, result and alert tables.
 
     Raw messages are decoded into envelopes by one stream that writes them as
     closed files; the sessionizer and both aggregators stream those files, and
     scoring runs on the session features.  Sessions and windows still open when
-    the finite input ends are closed by the bounded end-of-input step.  Returns
-    rows per output table.
+    the finite input ends are added from the streams' state.  Returns rows per
+    output table.
     """
     apply_job_conf(spark)
-    root = new_work_dir(spark, "end-to-end")
+    root = work_dir or new_work_dir(spark, "end-to-end")
     cp = os.path.join(root, "checkpoints")
     messages = stream_table(spark, data_dir, "messages").filter(
         F.col("topic") == decode.RAW_TOPIC)
@@ -285,20 +295,15 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "power-features", store=store)
     run_to_completion(*sessions.queries.values(), *env.queries.values(),
                       *power.queries.values())
-    decoded_frames = spark.read.schema(schemas.ENVELOPE).parquet(envelopes_dir)
-    features = jobs.read_batches(spark, sessions.outputs["session_features"],
-                                 schemas.SESSION_FEATURE).unionByName(
-        jobs.open_sessions(decoded_frames, jobs.final_watermark(sessions, "sessions")))
-    env_windows = jobs.read_batches(spark, env.outputs["windows"], schemas.WINDOW_FEATURE) \
-        .unionByName(jobs.open_windows(decoded_frames, jobs.final_watermark(env, "windows"),
-                                       ENV_SENSORS))
-    power_windows = jobs.read_batches(spark, power.outputs["windows"], schemas.WINDOW_FEATURE) \
-        .unionByName(jobs.open_windows(decoded_frames, jobs.final_watermark(power, "windows"),
-                                       POWER_SENSORS))
+    features = jobs.read_batches(
+        spark, sessions.outputs["session_features"], schemas.SESSION_FEATURE).unionByName(
+        jobs.open_sessions(spark, sessions.checkpoints["sessions"]))
+    env_windows, power_windows = (
+        jobs.read_batches(spark, run.outputs["windows"], schemas.WINDOW_FEATURE)
+        .unionByName(jobs.open_windows(spark, run.checkpoints["windows"])) for run in (env, power))
     results = score_requests(inference_gate(feature_vectors(features))).select(*RESULT_COLUMNS)
-    stored_results = write_new_table(results, os.path.join(root, "results"))
-    stored_alerts = write_new_table(threshold_alerts(stored_results),
-                                    os.path.join(root, "alerts"))
+    stored_results = write_new_table(results, new_work_dir(spark, "results"))
+    stored_alerts = write_new_table(threshold_alerts(stored_results), new_work_dir(spark, "alerts"))
     outputs = {
         "raw_archive": jobs.read_batches(spark, sessions.outputs["raw_archive"], schemas.RAW_ROW),
         "session_features": features,

@@ -11,19 +11,19 @@ from telemetra import schemas
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream a stored table's closed Parquet files with its declared schema.
 
     A table stored as a folder is streamed directly; a table stored as one file
-    is streamed from its parent folder with a file-name filter.
+    is streamed from its parent folder with a file-name filter.  A long history is
+    taken in batches of ``max_files_per_trigger`` files.
     """
     from telemetra.runtime import apply_job_conf
 
     apply_job_conf(spark)
     path = os.path.join(root, f"{name}.parquet")
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option(
+        "maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -36,6 +36,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
 
 
+def stored_state(spark: SparkSession, checkpoint: str, operator: int = 0) -> DataFrame | None:
+    """Keys and values a stateful operator held after its last batch; None before any batch."""
+    if not _is_directory(spark, os.path.join(checkpoint, "state", str(operator))):
+        return None
+    return spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+
+
 def run_to_completion(*queries: StreamingQuery) -> None:
     """Wait for finite (available-now) queries; re-raise the first failure."""
     for q in queries:

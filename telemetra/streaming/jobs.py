@@ -7,35 +7,37 @@ which keeps file sinks exactly-once even though ``foreachBatch`` itself is
 at-least-once.
 
 Append mode holds a session or window open until the watermark passes it.
-For finite inputs (backfills run with ``availableNow``) the runners can close
-what is still open at the end with a bounded batch step over the same input:
-only keys active within one gap of the final watermark are recomputed.
+For finite inputs (backfills run with ``availableNow``) the runners can add
+what is still open at the end, read from the query's own stored state: exactly
+the frames that no emitted session or window holds.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from telemetra.sources.tables import read_if_written
 from telemetra.functions.core import event_time_ms
+from telemetra import schemas
 from telemetra.operators.frames import extract_readings, raw_archive_rows, raw_frames, \
     sensor_allowlist, sensor_in
-from telemetra.operators.sessions import FEATURE_COLUMNS, SESSION_KEY, session_features, \
+from telemetra.operators.sessions import FEATURE_COLUMNS, SESSION_KEY, finish_sessions, \
     session_inputs, sessionize
-from telemetra.operators.windows import WINDOW_COLUMNS, WINDOW_SIZES_MS, stream_window_means, \
-    window_means
-from telemetra.plans_support import broadcast_if_small
+from telemetra.operators.windows import WINDOW_COLUMNS, WINDOW_SIZES_MS, finish_windows, \
+    stream_window_means
 from telemetra.sources.topics import TopicStore, as_records
 from telemetra.streaming.common import (
     batch_path,
     query_name,
     rows_dropped_by_watermark,
+    stored_state,
     watermark_ms,
 )
 
@@ -46,13 +48,17 @@ class JobRun:
 
     queries: dict[str, StreamingQuery]
     outputs: dict[str, str]
+    checkpoints: dict[str, str] = field(default_factory=dict)
 
 
 def _publish(batch: DataFrame, batch_id: int, out_dir: str, store: TopicStore | None,
              topic: str | None, key) -> None:
-    batch.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+    path = batch_path(out_dir, batch_id)
+    batch.write.mode("overwrite").parquet(path)
     if store is not None and topic:
-        records = as_records(batch, topic, key=key)
+        # Published from the written rows, so that the stateful aggregate runs once.
+        written = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        records = as_records(written, topic, key=key)
         if store.bootstrap:
             records.select("key", "value").write.format("kafka") \
                 .option("kafka.bootstrap.servers", store.bootstrap).option("topic", topic).save()
@@ -92,31 +98,29 @@ def start_sessionizer(frames: DataFrame, out_root: str, checkpoint_root: str,
         "event_ts", f"{int(lag_ms)} milliseconds")
     features = sessionize(inputs, gap_ms).select(*FEATURE_COLUMNS)
     features_dir = os.path.join(out_root, "session_features")
+    checkpoint = os.path.join(checkpoint_root, "sessions")
     sessions = (features.writeStream.outputMode("append")
-                .option("checkpointLocation", os.path.join(checkpoint_root, "sessions"))
+                .option("checkpointLocation", checkpoint)
                 .foreachBatch(lambda b, i: _publish(b, i, features_dir, store,
                                                     "features-session", session_key_text()))
                 .trigger(**trigger).queryName(query_name("sessionizer_sessions")).start())
     return JobRun({"archive": archive, "sessions": sessions},
-                  {"raw_archive": archive_dir, "session_features": features_dir})
+                  {"raw_archive": archive_dir, "session_features": features_dir},
+                  {"sessions": checkpoint})
 
 
-def open_sessions(frames: DataFrame, watermark: int | None, gap_ms: int = 5000,
-                  allow: str | None = None) -> DataFrame:
-    """Sessions a finished stream still holds open (last frame within a gap of the watermark).
-
-    Only keys with a frame after ``watermark - gap`` can hold an open session, so
-    the batch step reads all frames but aggregates just those keys.
-    """
-    raw = sensor_allowlist(raw_frames(frames), allow)
-    if watermark is None:
-        return session_features(raw, gap_ms).select(*FEATURE_COLUMNS)
-    t = event_time_ms()
-    active = raw.filter(t > F.lit(watermark - gap_ms)).select(*SESSION_KEY).distinct()
-    keyed = raw.join(broadcast_if_small(active), on=list(SESSION_KEY), how="left_semi")
-    out = session_features(keyed, gap_ms)
-    return out.filter(F.col("end_ts_ms") + F.lit(gap_ms) > F.lit(watermark)).select(
-        *FEATURE_COLUMNS)
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Sessions that a stopped sessionizer still holds open, from its stored state."""
+    state = stored_state(spark, checkpoint)
+    if state is None:
+        return spark.createDataFrame([], schemas.SESSION_FEATURE)
+    # The aggregate's values come in the order it lists them, several under one name: rename by place.
+    names = [*SESSION_KEY, "session", "start_ts_ms", "end_ts_ms", "count", "n", "s", "q", "c", "peak",
+             "first_mean", "first_order", "last_mean", "last_order"]
+    fields = state.schema["value"].dataType.fields
+    named = StructType([StructField(n, f.dataType) for n, f in zip(names, fields, strict=True)])
+    sums = state.select(F.col("value").cast(named).alias("value")).select("value.*")
+    return finish_sessions(sums).select(*FEATURE_COLUMNS)
 
 
 def domain_readings(frames: DataFrame, sensors: Sequence[str] | None) -> DataFrame:
@@ -139,36 +143,46 @@ def start_window_aggregator(frames: DataFrame, out_root: str, checkpoint_root: s
         "event_ts", f"{int(lag_ms)} milliseconds")
     windows = stream_window_means(readings, sizes_ms).select(*WINDOW_COLUMNS)
     out_dir = os.path.join(out_root, "windows")
+    checkpoint = os.path.join(checkpoint_root, "windows")
     query = (windows.writeStream.outputMode("append")
-             .option("checkpointLocation", os.path.join(checkpoint_root, "windows"))
+             .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda b, i: _publish(b, i, out_dir, store, topic, window_key_text()))
              .trigger(**trigger).queryName(query_name(f"windows_{topic}")).start())
-    return JobRun({"windows": query}, {"windows": out_dir})
+    return JobRun({"windows": query}, {"windows": out_dir}, {"windows": checkpoint})
 
 
-def open_windows(frames: DataFrame, watermark: int | None, sensors: Sequence[str] | None,
+def open_windows(spark: SparkSession, checkpoint: str,
                  sizes_ms: Sequence[int] = WINDOW_SIZES_MS) -> DataFrame:
-    """Windows a finished stream still holds open: those ending after the watermark."""
-    readings = extract_readings(sensor_in(raw_frames(frames), sensors))
-    if watermark is not None:
-        readings = readings.filter(F.col("timestamp_ms") >= F.lit(watermark - max(sizes_ms)))
-    out = window_means(readings, sizes_ms)
-    if watermark is not None:
-        out = out.filter(F.col("window_end_ms") > F.lit(watermark))
-    return out.select(*WINDOW_COLUMNS)
+    """Windows that a stopped aggregator still holds open, from its stored state."""
+    out = spark.createDataFrame([], schemas.WINDOW_FEATURE).select(*WINDOW_COLUMNS)
+    for operator in range(len(sizes_ms)):
+        state = stored_state(spark, checkpoint, operator)
+        if state is None:
+            continue
+        start, end = (F.unix_millis(F.col(f"key.window.{side}")) for side in ("start", "end"))
+        out = out.unionByName(finish_windows(state.select(
+            "key.device_id", "key.sensor_type", start.alias("window_start_ms"),
+            (end - start).alias("window_size_ms"), "value.count", F.col("value.sum").alias("value_sum"))))
+    return out
 
 
 def start_dedup(frames: DataFrame, out_root: str, checkpoint_root: str, lag_ms: int = 5000,
                 trigger: dict | None = None) -> JobRun:
     """Remove redelivered events, keeping each event id once within the watermark.
 
+    Copies of a frame with a sensor clock share their event time, so once the id is
+    forgotten a repeat is late.  Without a clock the event time is the arrival, which
+    differs between copies; the ids of those frames are kept for good.
     Opt-in before windows and sessions: the aggregates themselves count repeats.
     """
     trigger = trigger or {"availableNow": True}
     cols = frames.columns
-    deduped = (frames.withColumn("event_ts", F.timestamp_millis(event_time_ms()))
+    has_clock = F.coalesce(F.col("sensor_timestamp_ms") > 0, F.lit(False))
+    clocked = (frames.filter(has_clock)
+               .withColumn("event_ts", F.timestamp_millis("sensor_timestamp_ms"))
                .withWatermark("event_ts", f"{int(lag_ms)} milliseconds")
                .dropDuplicatesWithinWatermark(["event_id"]).select(*cols))
+    deduped = clocked.unionByName(frames.filter(~has_clock).dropDuplicates(["event_id"]))
     out_dir = os.path.join(out_root, "frames")
     query = (deduped.writeStream.format("parquet").option("path", out_dir)
              .option("checkpointLocation", os.path.join(checkpoint_root, "dedup"))
@@ -192,7 +206,7 @@ def final_watermark(run: JobRun, name: str) -> int | None:
 
 
 def write_run_report(spark: SparkSession, run: JobRun, path: str) -> DataFrame:
-    """Store one row per query of a run: batches, input rows, rows dropped as late, watermark."""
+    """Add one row per query of a run: batches, input rows, rows dropped as late, watermark."""
     rows = []
     for name, q in run.queries.items():
         progress = q.recentProgress
@@ -201,5 +215,5 @@ def write_run_report(spark: SparkSession, run: JobRun, path: str) -> DataFrame:
     report = spark.createDataFrame(
         rows, "query string, batches int, input_rows bigint, dropped_late bigint, "
               "watermark_ms bigint")
-    report.write.mode("overwrite").parquet(path)
+    report.write.mode("append").parquet(path)
     return report

@@ -7,7 +7,9 @@ import time
 
 from telemetra import schemas
 from telemetra.operators.frames import raw_frames
-from telemetra.operators.sessions import FEATURE_COLUMNS, session_features
+from telemetra.operators.sessions import FEATURE_COLUMNS, session_features, session_inputs, \
+    sessionize, sessionize_by_parts
+from telemetra.plans import streams
 from telemetra.streaming import jobs
 from telemetra.streaming.common import run_to_completion
 
@@ -56,7 +58,7 @@ def test_sessionizer_restart_equals_batch(spark, tmp_path):
     run_to_completion(*rest.queries.values())
     emitted = jobs.read_batches(spark, rest.outputs["session_features"],
                                 schemas.SESSION_FEATURE)
-    still_open = jobs.open_sessions(frames, jobs.final_watermark(rest, "sessions"))
+    still_open = jobs.open_sessions(spark, rest.checkpoints["sessions"])
     got = emitted.unionByName(still_open)
     want = session_features(raw_frames(frames)).select(*FEATURE_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
@@ -76,3 +78,54 @@ def test_archive_can_be_partitioned_by_event_date(spark, tmp_path):
     assert archive.count() == frames.count()
     assert "event_date" in archive.columns
     assert os.path.isdir(os.path.join(out, "raw_archive", "event_date=1970-01-01"))
+
+
+def stream_of_files(spark, folder, *files):
+    """Made-up frames ``(event_id, sensor clock, arrival)`` as a stream of one file per batch."""
+    for i, rows in enumerate(files):
+        part = str(folder / f"part{i}")
+        spark.createDataFrame([(e, "v1", "RawFrame", "d1", "GRF", "s1", t, arrival, bytes([1]))
+                               for e, t, arrival in rows], schemas.ENVELOPE).coalesce(1).write.parquet(part)
+        for name in os.listdir(part):
+            os.utime(os.path.join(part, name), (1_000_000 + i * 10, 1_000_000 + i * 10))
+    return (spark.readStream.schema(schemas.ENVELOPE).option("maxFilesPerTrigger", 1)
+            .parquet(str(folder / "part*")))
+
+
+def test_late_frames_do_not_repeat_an_emitted_session(spark, tmp_path):
+    frames = stream_of_files(
+        spark, tmp_path, [("a", 100_000, 1)], [("b", 120_000, 2)], [("c", 121_000, 3)],
+        [("d", 104_000, 4), ("e", 108_000, 4), ("f", 113_000, 4), ("g", 117_000, 4)])
+    run = jobs.start_sessionizer(frames, str(tmp_path / "out"), str(tmp_path / "cp"))
+    run_to_completion(*run.queries.values())
+    emitted = jobs.read_batches(spark, run.outputs["session_features"], schemas.SESSION_FEATURE)
+    still_open = jobs.open_sessions(spark, run.checkpoints["sessions"])
+    assert [(r.start_ts_ms, r["count"]) for r in emitted.collect()] == [(100_000, 1)]
+    assert [(r.start_ts_ms, r.end_ts_ms, r["count"]) for r in still_open.collect()] == [(104_000, 121_000, 6)]
+
+
+def test_repeats_without_a_sensor_clock_are_dropped_whenever_they_come(spark, tmp_path):
+    frames = stream_of_files(
+        spark, tmp_path, [("a", 0, 100_000), ("b", 100_000, 100_000)], [("c", 900_000, 900_000)],
+        [("a", 0, 950_000), ("b", 100_000, 950_000), ("d", 0, 950_000)])
+    run = jobs.start_dedup(frames, str(tmp_path / "out"), str(tmp_path / "cp"))
+    run_to_completion(*run.queries.values())
+    got = jobs.read_batches(spark, run.outputs["frames"], schemas.ENVELOPE)
+    assert sorted((r.event_id, r.ingest_timestamp_ms) for r in got.collect()) == [
+        ("a", 100_000), ("b", 100_000), ("c", 900_000), ("d", 950_000)]
+
+
+def test_second_run_in_one_folder_repeats_nothing(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for job in (streams.run_sessionizer, streams.run_env_aggregator, streams.run_stream_dedup,
+                streams.run_feature_base, streams.end_to_end_stream_job):
+        folder = str(tmp_path / job.__name__)
+        first = rows_of_spark(job(spark, data_dir, work_dir=folder))
+        assert first and rows_of_spark(job(spark, data_dir, work_dir=folder)) == first
+
+
+def test_sessions_across_part_borders_equal_whole_sessions(spark):
+    frames = made_up_frames(spark)
+    whole = rows_of_spark(sessionize(session_inputs(frames), 17_000))
+    for part_ms in (1_000, 30_000):
+        assert rows_of_spark(sessionize_by_parts(session_inputs(frames), 17_000, part_ms)) == whole
