@@ -196,15 +196,6 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_if_written(spark, path, schema).select(*[f.name for f in schema.fields])
 
 
-def late_rows(run: JobRun) -> int:
-    """Rows dropped as late across the run's queries."""
-    return sum(rows_dropped_by_watermark(q) for q in run.queries.values())
-
-
-def final_watermark(run: JobRun, name: str) -> int | None:
-    return watermark_ms(run.queries[name])
-
-
 def write_run_report(spark: SparkSession, run: JobRun, path: str) -> DataFrame:
     """Add one row per query of a run: batches, input rows, rows dropped as late, watermark."""
     rows = []
