@@ -1,11 +1,12 @@
 """A language model by logistic context mixing, fitted and applied over whole document tables.
 
-Words are spelled bit by bit.  Predictors, each a table of bits seen after a hashed context (the last two, three,
-four or six letters, or the word so far), vote on every bit; gated weights, refined online, combine the votes in the
-logistic domain.  While a text is read, words it has used already gain weight against that fixed model.
+Texts are read byte by byte and bit by bit.  Predictors, each a table of bits seen after a hashed context (the
+last two, three or five bytes, or the word so far with the word before it), vote on every bit, and so
+does the byte that followed the same six bytes earlier in the text.  A mixer adds up the weighted votes in the
+logistic domain, and its weights keep learning while a text is read.
 
-Counts cover all training documents.  Words that hold a 2**-20th of all tokens or more number 2**20 at most, so
-they travel with the tasks; all other words meet their counts in a join.
+The tables count every byte of all training documents.  Each task counts its own texts and predicts each part
+of them before counting it, which teaches the weights; tables of all tasks are added up slot by slot.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,106 +25,219 @@ from pyspark.sql import functions as F
 from telemetra.llm.tables import stored
 from telemetra.llm.words import _BYTE_VALUES, _UP, mix, slices, span_hashes, text_bytes, word_spans
 
+# Words above this share of all tokens number 2**20 at most, so their counts travel with the tasks.
 FREQUENT_SHARE = 2**-20
-SPELLING_SAMPLE = 1 << 16
-_LETTERS = (2, 3, 4, 6)
-_SLOT_BITS = (16, 18, 19, 20, 21)
-_GATES = 4
 _BATCH = 1 << 23
-# How many words of a text weigh as much as the fixed model.
-_TRUST = 4000.0
+_ORDERS = (2, 3, 5)
+_SLOT_BITS = (19, 21, 21, 21)
+_FIRST_SLOT = np.concatenate(([0], np.cumsum([1 << size for size in _SLOT_BITS])))
+_SLOTS_IN_BLOCK = 1 << 12
+_INPUTS = len(_SLOT_BITS) + 1
+# Bytes of each text between two updates of its weights, and bytes whose votes are looked up at a time.
+_STEP, _LOOKUP = 32, 1 << 16
+_RATE = 0.002
+_LEARNED = 1 << 21
+# UTF-8 has no such byte, so it can end a text.
+_END, _BEFORE = b"\xff", bytes(8)
+_BYTES = np.arange(256)[:, None]
+_BITS = ((_BYTES >> np.arange(7, -1, -1)) & 1).astype(np.float32)
+_NODES = ((_BYTES | 256) >> np.arange(8, 0, -1)).astype(np.uint32)
+_NODE_HASHES = _NODES * np.uint32(0x9E3779B1)
+# Row 256 is for no expected byte.
+_EXPECTED = np.concatenate((2 * _BITS - 1, np.zeros((1, 8), np.float32)))
+_EXPECTED_NODES = np.concatenate((_NODES, np.zeros((1, 8), np.uint32)))
+_IN_WORD = np.array([b >= 128 and b != 255 or chr(b).isalnum() for b in range(256)])
 
 
 @dataclass
-class Speller:
-    """Votes (log-odds of a set bit) and evidence of each slot, and a weight for each gate and vote."""
+class Reading:
+    """Texts side by side, longest first: the first bytes of all, then the second bytes, and so on.
 
-    votes: list[np.ndarray]
-    evidence: np.ndarray
-    weights: np.ndarray
-
-
-def _contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words, each closed by a space; each byte's contexts; where words begin."""
-    closed = pc.binary_join_element_wise(words.cast(pa.large_binary()), *(pa.scalar(end, pa.large_binary()) for end in (b" ", b"")))
-    starts = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset:][:len(closed) + 1]
-    data = np.frombuffer(closed.buffers()[2] or b"", np.uint8)[starts[0]:starts[-1]]
-    starts = starts - starts[0]
-    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
-    sums = np.cumsum(_BYTE_VALUES[data] * _UP[place % len(_UP)]) if len(data) else np.zeros(0, np.uint64)
-    before = np.concatenate((np.zeros(1, np.uint64), sums))[:-1]
-    so_far = before - np.repeat(before[starts[:-1]], np.diff(starts))
-    letters = {0: np.zeros(len(data), np.uint64)}
-    for back in range(1, max(_LETTERS) + 1):
-        letters[back] = letters[back - 1].copy()
-        letters[back][back:] |= np.where(place[back:] >= back, data[:-back], 0).astype(np.uint64) << np.uint64(8 * back)
-    return data, np.stack((*(letters[n] for n in _LETTERS), so_far)), starts
-
-
-def _bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each of a byte's eight bits: its value in every byte, and its slot in each table."""
-    known = data.astype(np.uint64) | np.uint64(256)
-    for bit in range(7, -1, -1):
-        node = known >> np.uint64(bit + 1)
-        yield (data >> bit) & 1, [(mix(c * np.uint64(0x9E3779B97F4A7C15) + node) >> np.uint64(64 - size)).astype(np.int64)
-                                  for c, size in zip(contexts, _SLOT_BITS)]
-
-
-def _gates(speller: Speller, slots: np.ndarray) -> np.ndarray:
-    return np.minimum(speller.evidence[slots], _GATES - 1)
-
-
-def fit_speller(words: pa.Array, counts: np.ndarray, held: np.ndarray) -> Speller:
-    """Fit the tables on words not ``held``, then the weights online, on all of them, in small steps.
+    ``lanes`` has the number of texts still read in each step; shorter texts are filled up to whole steps.
+    """
 
-    Held words stand for those that the tables have not seen.
+    texts: np.ndarray
+    lengths: np.ndarray
+    lanes: np.ndarray
+    data: np.ndarray
+    real: np.ndarray
+    contexts: list[np.ndarray]
+    expected: np.ndarray
+
+
+def _word_contexts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each byte a hash of the word before it, with what follows that word, and of the word before that."""
+    inside = _IN_WORD[data]
+    begins = np.concatenate(([True], inside[1:] & ~inside[:-1]))
+    begins[starts] = True
+    at = np.flatnonzero(begins)
+    word = np.cumsum(begins) - 1
+    place = np.arange(len(data)) - at[word]
+    sums = np.cumsum(_BYTE_VALUES[data] * _UP[place % len(_UP)])
+    before = np.concatenate((np.zeros(1, np.uint64), sums))[at]
+    whole = np.concatenate((np.zeros(1, np.uint64), np.diff(np.append(before, sums[-1]))))[:-1]
+    whole[word[starts]] = 0
+    out = np.zeros(len(data), np.uint64)
+    out[1:] = (sums - before[word] + mix(whole)[word])[:-1]
+    out[starts] = 0
+    return out
+
+
+def _expected_bytes(last: np.ndarray, text: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The byte that last followed the same six bytes in the same text, or 256."""
+    size = np.uint64(len(data).bit_length())
+    keys = mix(last ^ mix(text.astype(np.uint64) + np.uint64(1))) >> size << size
+    keys = np.sort(keys | np.arange(len(data), dtype=np.uint64))
+    at = (keys & ((np.uint64(1) << size) - np.uint64(1))).astype(np.int64)
+    same = np.flatnonzero(keys[1:] >> size == keys[:-1] >> size)
+    out = np.full(len(data), 256, np.int16)
+    out[at[same + 1]] = data[at[same]]
+    return out
+
+
+def read_texts(column: pa.Array) -> Reading:
+    """Lay out a text column for the mixer; a null counts as an empty text."""
+    before, end, between = (pa.scalar(x, pa.large_binary()) for x in (_BEFORE, _END, b""))
+    closed = pc.binary_join_element_wise(
+        before, column.cast(pa.large_string()).fill_null("").cast(pa.large_binary()), end, between)
+    offsets = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset:][:len(closed) + 1]
+    data = np.frombuffer(closed.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    starts, lengths = offsets[:-1] - offsets[0] + len(_BEFORE), np.diff(offsets) - len(_BEFORE)
+    # The eight bytes before each byte, the last one highest.
+    window = np.ndarray(len(data) - 8, "<u8", np.ascontiguousarray(data), strides=(1,))
+    last = np.concatenate((np.zeros(8, np.uint64), window))
+    text = np.repeat(np.arange(len(closed)), np.diff(offsets))
+    expected = _expected_bytes(last >> np.uint64(16), text, data)
+    texts = np.argsort(-lengths, kind="stable")
+    steps = -(-lengths[texts] // _STEP)
+    lanes = np.searchsorted(-steps, -np.arange(steps[0]), "left")
+    rows = np.repeat(lanes, _STEP)
+    first = np.cumsum(rows) - rows
+    row = np.repeat(np.arange(len(rows)), rows)
+    lane = texts[np.arange(len(row)) - first[row]]
+    real = row < lengths[lane]
+    at = np.where(real, starts[lane] + row, 0)
+    contexts = chain((last[at] >> np.uint64(64 - 8 * n) for n in _ORDERS), [_word_contexts(data, starts)[at]])
+    hashed = [(mix(c + np.uint64(i + 1)) >> np.uint64(32)).astype(np.uint32) for i, c in enumerate(contexts)]
+    return Reading(texts, lengths[texts], lanes, data[at], real, hashed, expected[at])
+
+
+def _slots(reading: Reading, table: int, part: slice) -> np.ndarray:
+    """The slots in the table of all bits of some bytes."""
+    found = np.repeat(reading.contexts[table][part], 8)
+    found ^= _NODE_HASHES[reading.data[part]].ravel()
+    found *= np.uint32(0x85EBCA6B)
+    found >>= np.uint32(32 - _SLOT_BITS[table])
+    return found.astype(np.int64) + _FIRST_SLOT[table]
+
+
+def mix_votes(reading: Reading, votes: np.ndarray, weights: np.ndarray,
+              counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of each text with its end, and the weights (input, text, bit) after it.
+
+    Every text begins with ``weights`` (input, bit).  All bits read are added to ``counts`` (slot, value).
     """
-    totals = [np.zeros((2, 1 << size), np.float32) for size in _SLOT_BITS]
-    data, contexts, starts = _contexts(words)
-    weight = np.repeat(np.where(held, 0.0, counts), np.diff(starts))
-    for bit, slots in _bits(data, contexts):
-        for total, slot in zip(totals, slots):
-            for value in (0, 1):
-                total[value] += np.bincount(slot, weight * (bit == value), total.shape[1])
-    votes = [np.log((t[1] + 0.02) / (t[0] + 0.02)).astype(np.float32) for t in totals]
-    evidence = np.digitize(totals[-1].sum(axis=0), (0.5, 20, 1000)).astype(np.uint8)
-    speller = Speller(votes, evidence, np.full((8 * _GATES, len(votes)), 1 / len(votes)))
-    # Draw words as often as they occur, and learn from one bit of a thousand letters at a time.
-    random = np.random.default_rng(3)
-    drawn = np.sort(random.choice(len(words), min(1 << 16, 4 * len(words)), p=counts / counts.sum())) \
-        if len(words) and counts.sum() else np.zeros(0, np.int64)
-    data, contexts, _ = _contexts(words.take(pa.array(random.permutation(drawn))))
-    for at in range(0, len(data), 1024):
-        part = slice(at, at + 1024)
-        rate = 0.3 / (1 + at / 2**17)
-        for level, (bit, slots) in enumerate(_bits(data[part], contexts[:, part])):
-            gates = level * _GATES + _gates(speller, slots[-1])
-            inputs = np.stack([v[s] for v, s in zip(speller.votes, slots)], axis=1)
-            chance = 1 / (1 + np.exp(-np.clip((inputs * speller.weights[gates]).sum(axis=1), -30, 30)))
-            step = inputs * (bit - chance)[:, None]
-            size = np.bincount(gates, minlength=8 * _GATES) + 1
-            for i, own in enumerate(step.T):
-                speller.weights[:, i] += rate * np.bincount(gates, own, 8 * _GATES) / size
-    return speller
-
-
-def spelling_log10(speller: Speller, words: pa.Array) -> np.ndarray:
-    """The log10 probability of each word's bits, with its end."""
-    out = [np.zeros(0)]
-    for batch in slices(iter([pa.record_batch([words], names=["word"])]), "word", 1 << 16):
-        data, contexts, starts = _contexts(batch.column(0))
-        total = np.zeros(len(data))
-        for level, (bit, slots) in enumerate(_bits(data, contexts)):
-            weights = speller.weights[level * _GATES + _gates(speller, slots[-1])]
-            odds = sum(weights[:, i] * v[s] for i, (v, s) in enumerate(zip(speller.votes, slots)))
-            total -= np.logaddexp(0, np.where(bit == 1, -odds, odds))
-        out.append(np.add.reduceat(total, starts[:-1]) / np.log(10))
-    return np.concatenate(out)
-
-
-def word_chance(speller: Speller, words: pa.Array, counts: np.ndarray, total: int) -> np.ndarray:
-    """The probability of each word: half by its spelling, half by its share of the training words."""
-    return (10.0 ** np.maximum(spelling_log10(speller, words), -300) + counts / max(total, 1)) / 2
+    own = np.tile(weights.astype(np.float32), (1, len(reading.texts)))
+    chance = np.zeros(len(reading.texts))
+    ends = np.cumsum(reading.lanes * _STEP)
+    step = 0
+    while step < len(ends):
+        start = ends[step] - reading.lanes[step] * _STEP
+        stop = max(int(np.searchsorted(ends, start + _LOOKUP, "right")), step + 1)
+        part = slice(start, ends[stop - 1])
+        data, expected = reading.data[part], reading.expected[part]
+        real = np.repeat(reading.real[part], 8).astype(np.float32)
+        bits = _BITS[data].ravel()
+        set_ = bits.astype(np.int64)
+        inputs = np.empty((_INPUTS, len(real)), np.float32)
+        for table in range(len(_SLOT_BITS)):
+            slots = _slots(reading, table, part)
+            np.take(votes, slots, out=inputs[table], mode="clip")
+            if counts is not None:
+                np.add.at(counts, 2 * slots + set_, real)
+        inputs[-1] = (_EXPECTED[expected] * (_EXPECTED_NODES[expected] == _NODES[data])).ravel()
+        inputs *= real
+        for k in range(step, stop):
+            n = 8 * reading.lanes[k]
+            here = slice(8 * (ends[k] - start) - n * _STEP, 8 * (ends[k] - start))
+            x = inputs[:, here].reshape(_INPUTS, _STEP, n)
+            bit = bits[here].reshape(_STEP, n)
+            odds = np.clip(np.einsum("isn,in->sn", x, own[:, :n]), -30, 30)
+            miss = bit - 1 / (1 + np.exp(-odds))
+            lost = np.log(np.maximum(1 - np.abs(miss), np.float32(1e-13))) * real[here].reshape(_STEP, n)
+            chance[:n // 8] += lost.sum(axis=0, dtype=float).reshape(-1, 8).sum(axis=1)
+            own[:, :n] += _RATE * np.einsum("isn,sn->in", x, miss)
+        step = stop
+    out = np.empty(len(chance))
+    out[reading.texts] = chance / np.log(10)
+    return out, own.reshape(_INPUTS, -1, 8)
+
+
+def votes_of(counts: np.ndarray) -> np.ndarray:
+    """Log-odds of a set bit, from how often it was unset and set in each slot."""
+    unset, set_ = counts.reshape(-1, 2).T
+    return np.log((set_ + np.float32(0.1)) / (unset + np.float32(0.1))).astype(np.float32)
+
+
+class Learner:
+    """Counts of all slots, and weights learned by predicting each batch before it is counted."""
+
+    def __init__(self) -> None:
+        self.counts = np.zeros(2 * _FIRST_SLOT[-1], np.float32)
+        self.weights, self.read = self.first_weights(), 0
+
+    @staticmethod
+    def first_weights() -> np.ndarray:
+        return np.full((_INPUTS, 8), 0.3)
+
+    def learn(self, column: pa.Array) -> None:
+        reading = read_texts(column)
+        _, after = mix_votes(reading, votes_of(self.counts), self.weights, self.counts)
+        self.weights = np.average(after.astype(float), axis=1, weights=reading.lengths)
+        self.read += int(reading.lengths.sum())
+
+    def parts(self) -> Iterator[tuple[int, bytes]]:
+        """Blocks of counts by number, without empty ones, and as block -1 the weights times the bytes read."""
+        yield -1, np.append(self.weights.ravel() * self.read, self.read).astype(np.float32).tobytes()
+        for number, block in enumerate(self.counts.reshape(-1, 2 * _SLOTS_IN_BLOCK)):
+            if block.any():
+                yield number, block.tobytes()
+
+
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    learner = None
+    for batch in slices(batches, "text", _LEARNED):
+        learner = learner or Learner()
+        learner.learn(batch.column("text"))
+    for number, part in learner.parts() if learner else ():
+        yield pa.record_batch([pa.array([number], pa.int32()), pa.array([part], pa.binary())], names=["block", "part"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The votes of each block's slots by the counts of all tasks, and the mean weights."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, part in zip(batch.column("block").to_pylist(), batch.column("part")):
+            own = np.frombuffer(part.as_buffer(), np.float32)
+            sums[number] = sums.get(number, 0) + own.astype(float)
+    for number, total in sums.items():
+        done = votes_of(total) if number >= 0 else (total[:-1] / total[-1]).astype(np.float32)
+        yield pa.record_batch([pa.array([number], pa.int32()), pa.array([done.tobytes()], pa.binary())],
+                              names=["block", "part"])
+
+
+def fit_mixer(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Votes of all slots and first weights (input, bit), learned from every row of ``texts(text)``."""
+    kind = "block int, part binary"
+    found = texts.select("text").mapInArrow(_learn, kind).repartition("block").mapInArrow(_add_up, kind).toArrow()
+    votes, weights = np.zeros(_FIRST_SLOT[-1], np.float32), Learner.first_weights()
+    for number, part in zip(found.column("block").to_pylist(), found.column("part")):
+        values = np.frombuffer(part.as_buffer(), np.float32)
+        if number < 0:
+            weights = values.reshape(weights.shape)
+        else:
+            votes[number * _SLOTS_IN_BLOCK:(number + 1) * _SLOTS_IN_BLOCK] = values
+    return votes, weights
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +256,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @dataclass
-class WordModel:
-    """What scoring a text needs: the frequent words in order of hash, and the sizes of the corpus."""
+class Model:
+    """What scoring a text needs: the mixer, the frequent words in order of hash, and the sizes of the corpus."""
 
+    votes: np.ndarray
+    weights: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
-    chances: np.ndarray
     tokens: int
     distinct: int
     documents: int
@@ -155,72 +271,47 @@ class WordModel:
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
 
 
-def _so_far(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its place in its text, and how often it stood there before."""
-    place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    order = np.lexsort((hashes, text))
-    same = np.concatenate(([False], (hashes[order][1:] == hashes[order][:-1]) & (text[order][1:] == text[order][:-1])))
-    index = np.arange(len(order))
-    seen = np.empty(len(order), np.int64)
-    seen[order] = index - np.maximum.accumulate(np.where(same, 0, index))
-    return place, seen
-
-
 _SCORED = "row long, doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, base double, score double, " \
-          "word long, fixed float, used float"
+          "word long"
 
 
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    """One row for each text with the sums over its frequent words, and one for each other word."""
+    """One row for each text with its score and the sums over its frequent words, and one for each other word."""
     model = model.value
-    end_chance = model.documents / max(model.tokens, 1) if model.documents else 0.5
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         starts, ends = word_spans(data, offsets)
         hashes, first = span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
-        place, seen = _so_far(hashes, first)
-        trust = place / (place + _TRUST)
-        fixed, used = (1 - trust) * (1 - end_chance), trust * (1 - end_chance) * seen / np.maximum(place, 1)
         at = np.minimum(np.searchsorted(model.hashes, hashes), max(len(model.hashes) - 1, 0))
         frequent = model.hashes[at] == hashes if len(model.hashes) else np.zeros(len(hashes), bool)
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))
         n, known = batch.num_rows, at[frequent]
         base = np.bincount(text[frequent], model.base(model.counts[known]), n) + model.base(np.array(model.documents))
-        score = np.log10(fixed[frequent] * model.chances[known] + used[frequent]) if len(known) else np.zeros(0)
-        score = np.bincount(text[frequent], score, n) + np.log10(end_chance)
-        rows = batch.column("row").to_numpy()
+        score, _ = mix_votes(read_texts(batch.column("text")), model.votes, model.weights)
         ended = int(model.documents > 0)
         yield pa.record_batch(
             [batch.column("row"), batch.column("doc_id").cast(pa.int64()), batch.column("held_out"),
              pa.array(np.diff(offsets)), pa.array(np.diff(first) + 1), pa.array(np.bincount(text[frequent], minlength=n) + ended),
-             pa.array(base), pa.array(score), pa.nulls(n, pa.int64()), pa.nulls(n, pa.float32()),
-             pa.nulls(n, pa.float32())], schema=_arrow_schema())
+             pa.array(base), pa.array(score), pa.nulls(n, pa.int64())], schema=_arrow_schema())
         rare = np.flatnonzero(~frequent)
         m = len(rare)
         yield pa.record_batch(
-            [pa.array(rows[text[rare]]), pa.nulls(m, pa.int64()), pa.nulls(m, pa.bool_()),
-             *[pa.nulls(m, pa.int64())] * 3, *[pa.nulls(m, pa.float64())] * 2, pa.array(hashes[rare].view(np.int64)),
-             pa.array(fixed[rare].astype(np.float32)), pa.array(used[rare].astype(np.float32))], schema=_arrow_schema())
+            [pa.array(batch.column("row").to_numpy()[text[rare]]), pa.nulls(m, pa.int64()), pa.nulls(m, pa.bool_()),
+             *[pa.nulls(m, pa.int64())] * 3, *[pa.nulls(m, pa.float64())] * 2, pa.array(hashes[rare].view(np.int64))],
+            schema=_arrow_schema())
 
 
 def _arrow_schema() -> pa.Schema:
-    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "float": pa.float32()}
+    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in _SCORED.split(", "))])
 
 
-def _with_chance(batches: Iterator[pa.RecordBatch], speller, total: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        chance = word_chance(speller.value, batch.column("word"), batch.column("n").to_numpy(), total)
-        yield pa.record_batch([batch.column("hash"), batch.column("n"), pa.array(chance)], names=["word", "n", "chance"])
-
-
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score all of ``docs(doc_id, text)`` by a model of those for which ``held_out`` is false.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``.  A text's tokens
     are its words and one end.  ``base_score`` adds up smoothed log10 shares of its tokens in the training
-    documents, and ``score`` is the model's log10 probability of the text.  A null text counts as empty; a null ``held_out``
+    documents, and ``score`` is the model's log10 probability of the text's bytes and its end.  A null text counts as empty; a null ``held_out``
     counts as true; repeated rows each give a row; an empty table gives none; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -230,36 +321,18 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     words, distinct = vocabulary.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     documents = flagged.where(~F.col("held_out")).count()
     tokens = (words or 0) + documents
-    # Words met once are never frequent: they show what an unseen word looks like.
     is_frequent = F.col("n") >= max(tokens * FREQUENT_SHARE, 2)
-    frequent = vocabulary.where(is_frequent).orderBy("hash").toArrow()
-    others = vocabulary.where(~is_frequent & (F.col("n") > 0))
-    mass = others.agg(F.sum("n")).first()[0] or 0
-    sample = others.orderBy(F.xxhash64("hash")).limit(SPELLING_SAMPLE).toArrow()
-    # The sample stands for all words that are not frequent; every second one is kept from the tables.
-    counts = sample.column("n").to_numpy().astype(float)
-    counts *= mass / max(counts.sum(), 1)
-    held = np.arange(len(frequent) + len(sample)) % 2 == 1
-    held[:len(frequent)] = False
-    speller = fit_speller(pa.concat_arrays([*frequent.column("word").chunks, *sample.column("word").chunks])
-                          if len(held) else pa.array([], pa.binary()),
-                          np.concatenate((frequent.column("n").to_numpy().astype(float), counts)), held)
-    order = np.argsort(frequent.column("hash").to_numpy().view(np.uint64))
-    frequent = frequent.take(pa.array(order))
-    spellings = pa.concat_arrays(frequent.column("word").chunks) if len(frequent) else pa.array([], pa.binary())
-    counts = frequent.column("n").to_numpy()
-    model = WordModel(frequent.column("hash").to_numpy().view(np.uint64), counts,
-                      word_chance(speller, spellings, counts, words or 0),
-                      tokens, distinct + (documents > 0), documents)
-    share = spark.sparkContext.broadcast
+    frequent = vocabulary.where(is_frequent).select("hash", "n").toArrow()
+    hashes = frequent.column("hash").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    model = Model(*fit_mixer(flagged.where(~F.col("held_out"))), hashes[order], frequent.column("n").to_numpy()[order],
+                  tokens, distinct + (documents > 0), documents)
     scored = stored(flagged.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        partial(_score, model=share(model)), _SCORED), "scores")
-    chances = vocabulary.where(~is_frequent).mapInArrow(
-        partial(_with_chance, speller=share(speller), total=words or 0), "word long, n long, chance double")
-    rest = scored.where("word IS NOT NULL").select("row", "word", "fixed", "used").join(chances, "word").select(
+        partial(_score, model=spark.sparkContext.broadcast(model)), _SCORED), "scores")
+    others = vocabulary.where(~is_frequent).select(F.col("hash").alias("word"), "n")
+    rest = scored.where("word IS NOT NULL").select("row", "word").join(others, "word").select(
         "row", F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (model.distinct + 1))).alias("base"),
-        (F.col("n") > 0).cast("long").alias("n_known"),
-        F.log10(F.col("fixed") * F.col("chance") + F.col("used")).alias("score"))
+        (F.col("n") > 0).cast("long").alias("n_known"))
     whole = scored.where("word IS NULL").select("row", "doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "base", "score")
     return (whole.unionByName(rest, allowMissingColumns=True).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),

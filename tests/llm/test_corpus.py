@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from telemetra.llm.line_templates import drop_repeated_lines
-from telemetra.llm.mixing_lm import fit_speller, score_documents, spelling_log10
+from telemetra.llm.mixing_lm import Learner, mix_votes, read_texts, score_documents, votes_of
 
 LONG = "the quick brown fox jumps over the lazy dog while {} {} sleep under old trees near the river"
 
@@ -50,15 +51,33 @@ def test_scores_against_plain_counts(spark):
     assert all(r.score < 0 for r in score_documents(docs, F.lit(True)).collect())
 
 
-def test_spelling_is_a_probability():
-    """One letter's 256 continuations must sum to one, and frequent words must be likely."""
-    words = pa.array([b"tea", b"ten", b"toe"] * 50, pa.binary())
-    speller = fit_speller(words, np.arange(150) % 3 * 10.0 + 1, np.arange(150) % 7 == 0)
-    letters = [bytes([b]) for b in range(256)]
-    # The end of a word is a byte like any other, so single bytes with their ends cannot exceed one.
-    assert (10 ** spelling_log10(speller, pa.array(letters, pa.binary()))).sum() <= 1 + 1e-6
-    known, unknown = spelling_log10(speller, pa.array([b"toe", b"qzx"], pa.binary()))
+def test_mixing_is_a_probability():
+    """The 128 one-letter texts exclude each other, and texts like those learned must be likely."""
+    learner = Learner()
+    for _ in range(20):
+        learner.learn(pa.array(["tea", "ten", "toe"] * 50))
+
+    def chance(texts):
+        return 10 ** mix_votes(read_texts(pa.array(texts)), votes_of(learner.counts), learner.weights)[0]
+
+    assert chance([chr(b) for b in range(128)]).sum() + chance([""])[0] <= 1 + 1e-6
+    known, unknown = chance(["toe", "qzx"])
     assert known > unknown
+    # A text's score does not depend on the texts beside it.
+    assert np.allclose(chance(["toe", "ten and more " * 9, None]), [chance([t])[0] for t in ("toe", "ten and more " * 9, "")])
+
+
+def test_words_before_a_word_count(spark):
+    """Made-up pairs of rare words: each second word is foretold by the first, however many pairs there are."""
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    pairs = [(word(), word()) for _ in range(400)]
+    rows = [(i, " ".join(p), False) for i, p in enumerate(pairs * 3)]
+    rows += [(5000 + i, f"{a} {b}", True) for i, (a, b) in enumerate(pairs)]
+    rows += [(6000 + i, f"{a} {b}", True) for i, (a, b) in enumerate(zip([p[0] for p in pairs], [p[1] for p in pairs[1:] + pairs[:1]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    got = {r.doc_id: r.score for r in score_documents(docs, F.col("held")).collect()}
+    assert sum(got[5000 + i] > got[6000 + i] + 1 for i in range(400)) > 380
 
 
 def test_pipeline_stages_keep_what_is_clean(spark, data_root):
