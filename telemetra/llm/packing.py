@@ -33,7 +33,7 @@ PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 def byte_level_encoding(tokenizer_json: bytes) -> tiktoken.Encoding:
     """An encoder with the vocabulary of a byte-level BPE ``tokenizer.json``.
 
-    It gives the ids the tokenizers library gives without special tokens, about five times faster.
+    It gives the ids the tokenizers library gives, about five times faster; added tokens in a text count as such.
     The file writes bytes as printable characters: those that print stand for themselves, the
     others are numbered from 256 on.
     """
@@ -41,10 +41,10 @@ def byte_level_encoding(tokenizer_json: bytes) -> tiktoken.Encoding:
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain}
     letters |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i
              for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer, capacity: int,
@@ -53,7 +53,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer, capacity: int,
     for batch in batches:
         rows: list[tuple] = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+            ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
             first = len(ids) % capacity or capacity
             edges = [0, *range(first, len(ids) + 1, capacity)]
             rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))

@@ -23,7 +23,6 @@ def test_pieces_hold_every_id_once(spark):
     docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, offset string")
     got = pack_documents(docs, TOKENIZER, capacity=64).collect()
     library = Tokenizer.from_file(TOKENIZER)
-    library.encode_special_tokens = True
     want = []
     for doc, text, _ in [*rows, rows[3]]:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
