@@ -10,6 +10,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.llm.tables import SMALL_BYTES, stored
+from telemetra.plans_support import broadcast_if_small
+
 FEATURES = ["url_length", "host_length", "path_depth", "host_labels", "digit_ratio", "hyphens", "entropy",
             "parameters", "suffix_block_rate", "suffix_share"]
 
@@ -61,7 +64,7 @@ def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
         "digit_ratio": count(url, "0-9") / F.greatest(F.length(url), F.lit(1)),
         "hyphens": count("host", "\\-"), "entropy": F.coalesce(entropy, F.lit(0.0)),
         "parameters": count(url, "?&")})
-    return own.join(F.broadcast(suffixes), "suffix", "left").fillna(
+    return own.join(suffixes, "suffix", "left").fillna(
         {"suffix_block_rate": 0.5, "suffix_share": 0.0})
 
 
@@ -69,19 +72,20 @@ def train_url_model(labelled: DataFrame, sample_rows: int = 20000,
                     trees: int = 10) -> tuple[GBTClassificationModel | None, DataFrame]:
     """Fit boosted trees on ``labelled(url, host, path, verdict)``; also returns the suffix statistics.
 
-    At most ``sample_rows`` URLs are used, chosen by their hash, so the statistics have no more rows than that.
+    The statistics cover all labelled URLs; the trees are fitted on at most ``sample_rows``, chosen by their hash.
     Without examples of both verdicts there is no model.
     """
-    sample = (labelled.select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
-              .orderBy(F.xxhash64("url"), "url").limit(sample_rows).persist())
-    total, kinds = sample.agg(F.count("*"), F.count_distinct("label")).first()
-    suffixes = sample.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
+    examples = labelled.select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
+    sample = examples.orderBy(F.xxhash64("url"), "url").limit(sample_rows).persist()
+    total, kinds = examples.count(), sample.agg(F.count_distinct("label")).first()[0]
+    suffixes = examples.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
         F.avg("label").alias("suffix_block_rate"), (F.count("*") / F.lit(max(total, 1))).alias("suffix_share"))
+    suffixes = broadcast_if_small(stored(suffixes, "suffixes"), SMALL_BYTES)
     if kinds < 2:
         return None, suffixes
-    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(sample, suffixes))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(sample, suffixes))
     return GBTClassifier(maxIter=trees, maxDepth=4, seed=1, checkpointInterval=-1).fit(
-        examples.select("features", "label")), suffixes
+        rows.select("features", "label")), suffixes
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from telemetra.llm.html_text import extract_main_text, main_text, minimum_cut
 from telemetra.llm.language_id import fit_dictionaries, identify_languages
 from telemetra.llm.queries import URL_RULES, document_languages
-from telemetra.llm.url_filter import Rule, judge_urls
+from telemetra.llm.url_filter import Rule, judge_urls, train_url_model
 
 # A made-up page with the usual surroundings of an article.
 PAGE = """<!doctype html><html><head><title>Site &amp; more</title><style>p{}</style></head><body class="has-sidebar">
@@ -81,6 +81,13 @@ def test_trees_learn_from_labelled_urls(spark):
     assert sum(got[i] == "allow" for i in range(108, 116)) > 6
 
 
+def test_suffix_statistics_cover_all_labelled_urls(spark):
+    rows = [(f"http://a.s{i}/{j}", f"a.s{i}", f"/{j}", "block" if i % 2 else "allow") for i in range(30) for j in range(2)]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, verdict string")
+    _, suffixes = train_url_model(labelled, sample_rows=10, trees=1)
+    assert {r.suffix: r.suffix_block_rate for r in suffixes.collect()} == {f"s{i}": i % 2 for i in range(30)}
+
+
 def test_held_out_languages(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
