@@ -2,7 +2,9 @@
 
 Templates form a tree of fixed depth, as for log lines: the number of words, the first words, then the rest
 with one variable field.  A word with a digit is variable anywhere; in longer lines so is any one third
-of what follows the first words.  Lines are thus one template if they differ in no more than that.
+of what follows the first words.  Lines are thus one template if they differ in no more than that.  At least
+half of a template's words are fixed, and two; a line without so many, such as a row of numbers, only repeats
+lines of the same words.
 """
 
 from __future__ import annotations
@@ -17,13 +19,13 @@ from pyspark.sql import functions as F
 from telemetra.llm.tables import stored
 from telemetra.llm.words import _UP, mix, slices, span_hashes, text_bytes, word_spans
 
-# Shorter lines repeat by chance; longer ones may vary in a whole field.
-MIN_WORDS, LEADING, FIELD_WORDS = 3, 3, 12
+# Lines of FIELD_WORDS or more may vary in a whole field.
+MIN_WORDS, MIN_FIXED, LEADING, FIELD_WORDS = 3, 2, 3, 12
 _VARIABLE = np.uint64(0x5851F42D4C957F2D)
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The templates of every line that has words enough: one, or four for longer lines."""
+    """The templates of every line that has words enough: one, or up to four for longer lines."""
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         starts, ends = word_spans(data, offsets)
@@ -34,16 +36,24 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = np.diff(np.append(new, len(starts)))
         place = np.arange(len(starts)) - np.repeat(new, count)
         digits = np.concatenate(([0], np.cumsum((data >= 48) & (data <= 57))))
-        words = np.where(digits[ends] > digits[starts], _VARIABLE, span_hashes(data, starts, ends))
-        words = mix(words * _UP[place % len(_UP)] + place.astype(np.uint64))
+        varies = digits[ends] > digits[starts]
+        scale, step = _UP[place % len(_UP)], place.astype(np.uint64)
+        exact = mix(span_hashes(data, starts, ends) * scale + step)
+        words = np.where(varies, mix(_VARIABLE * scale + step), exact)
         third = np.minimum((place - LEADING) * 3 // np.maximum(np.repeat(count, count) - LEADING, 1), 2)
-        total = np.add.reduceat(words, new) if len(new) else words
+        add = lambda values: np.add.reduceat(values, new) if len(new) else values
+        total, fixed = add(words), add((~varies).astype(np.int64))
         length = count.astype(np.uint64) << np.uint64(3)
-        keys, rows = [mix(total + length)[count >= MIN_WORDS]], [np.flatnonzero(count >= MIN_WORDS)]
+        enough = np.maximum(MIN_FIXED, (count + 1) // 2)
+        keys = [mix(np.where(fixed >= enough, total + length, add(exact) + length + np.uint64(7)))]
+        rows = [np.flatnonzero(count >= MIN_WORDS)]
+        keys[0] = keys[0][rows[0]]
         for field in range(3):
-            own = np.add.reduceat(np.where((third == field) & (place >= LEADING), words, 0), new) if len(new) else words
-            keys.append(mix(total - own + length + np.uint64(field + 1))[count >= FIELD_WORDS])
-            rows.append(np.flatnonzero(count >= FIELD_WORDS))
+            inside = (third == field) & (place >= LEADING)
+            own, left = add(np.where(inside, words, 0)), fixed - add((inside & ~varies).astype(np.int64))
+            may = np.flatnonzero((count >= FIELD_WORDS) & (left >= enough))
+            keys.append(mix(total - own + length + np.uint64(field + 1))[may])
+            rows.append(may)
         at = new[np.concatenate(rows)]
         which = pa.array(text[at])
         yield pa.record_batch([batch.column("doc_id").take(which), batch.column("version").take(which),

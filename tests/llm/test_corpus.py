@@ -33,6 +33,13 @@ def test_templates_with_variable_fields(spark):
     assert drop_repeated_lines(docs).count() == 10
 
 
+def test_rows_of_numbers_stay(spark):
+    """Made-up table rows: they repeat only rows of equal numbers."""
+    rows = [(1, "12 34 56\nTotal 1 2"), (2, "78 90 11\nTotal 3 4"), (3, "12 34 56\nother")]
+    got = dict(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {1: rows[0][1], 2: rows[1][1], 3: "other"}
+
+
 def test_scores_against_plain_counts(spark):
     texts = ["The cat sat", "the dog sat\ton the mat", None, "", "zebra the zebra", "É é x1 x1", "the cat", "the cat"]
     rows = [(i, t, i % 4 == 3 or i == 4) for i, t in enumerate(texts)]
