@@ -20,12 +20,12 @@ from telemetra.llm.tables import stored
 from telemetra.llm.words import _UP, mix, slices, span_hashes, text_bytes, word_spans
 
 # Lines of FIELD_WORDS or more may vary in a whole field.
-MIN_WORDS, MIN_FIXED, LEADING, FIELD_WORDS = 3, 2, 3, 12
+MIN_FIXED, LEADING, FIELD_WORDS = 2, 3, 12
 _VARIABLE = np.uint64(0x5851F42D4C957F2D)
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The templates of every line that has words enough: one, or up to four for longer lines."""
+    """The templates of every line with a word: one, or up to four for longer lines."""
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         starts, ends = word_spans(data, offsets)
@@ -46,8 +46,7 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = count.astype(np.uint64) << np.uint64(3)
         enough = np.maximum(MIN_FIXED, (count + 1) // 2)
         keys = [mix(np.where(fixed >= enough, total + length, add(exact) + length + np.uint64(7)))]
-        rows = [np.flatnonzero(count >= MIN_WORDS)]
-        keys[0] = keys[0][rows[0]]
+        rows = [np.arange(len(new))]
         for field in range(3):
             inside = (third == field) & (place >= LEADING)
             own, left = add(np.where(inside, words, 0)), fixed - add((inside & ~varies).astype(np.int64))
@@ -77,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Return ``docs`` with the repeated lines taken out of ``text``; all other columns stay as they are.
 
     A template stays in the document of smallest doc_id that has it, however often, and goes from all others.
-    Lines under three words stay.  A text may end up empty.  A null text stays null, and a row without a doc_id keeps
+    Blank lines stay.  A text may end up empty.  A null text stays null, and a row without a doc_id keeps
     its lines; repeated rows are one document; an empty table stays empty.
     """
     columns = docs.columns

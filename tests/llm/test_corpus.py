@@ -26,7 +26,7 @@ def test_templates_with_variable_fields(spark):
     docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, gone string, line long")
     got = {(r.doc_id, r.line): r.text for r in drop_repeated_lines(docs).collect()}
     assert got[1, 1] == rows[0][1] and got[2, 2] == "\nunique second line here"
-    assert got[3, 3] == "ok\nPage one of ten" and got[4, None] == rows[3][1]
+    assert got[3, 3] == "ok\nPage one of ten" and got[4, None] == "unique second line there"
     assert got[5, 5] == " ".join(reversed(LONG.split()))
     assert got[6, 6] is None and got[7, 7] == "" and got[None, 8] == "Page 1 of 10" and got[2, 9] == ""
     assert drop_repeated_lines(docs.limit(0)).columns == docs.columns
@@ -40,6 +40,13 @@ def test_rows_of_numbers_stay(spark):
     assert got == {1: rows[0][1], 2: rows[1][1], 3: "other"}
 
 
+def test_short_lines_repeat(spark):
+    """Made-up menu lines, and one without spaces between its words."""
+    rows = [(1, "Read more\n今日は天気がいいですね"), (2, "Read more\n今日は天気がいいですね\nnew"), (3, "Read less\n\nRead more")]
+    got = dict(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {1: rows[0][1], 2: "new", 3: "Read less\n"}
+
+
 def test_scores_against_plain_counts(spark):
     texts = ["The cat sat", "the dog sat\ton the mat", None, "", "zebra the zebra", "É é x1 x1", "the cat", "the cat"]
     rows = [(i, t, i % 4 == 3 or i == 4) for i, t in enumerate(texts)]
