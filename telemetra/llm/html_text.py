@@ -46,21 +46,37 @@ class Block:
     edges: dict[int, int] = field(default_factory=dict)
 
 
-def _evidence_of(tag: str, attributes: str) -> int:
-    if tag in _CONTENT_TAGS:
-        return _PLACE
-    if tag in _BOILERPLATE_TAGS:
-        return -_PURPOSE
-    if attributes and tag not in {"html", "body"}:
-        for value in _NAMES.findall(attributes):
-            if any(w.lower() in _BOILERPLATE_NAMES for w in _WORD.findall(value)):
-                return -_PURPOSE
-    return 0
+def _purpose_of(tag: str, attributes: str) -> tuple[int, bool]:
+    """What the element's tag says of its text, and whether its names speak of boilerplate."""
+    named = bool(attributes) and tag not in {"html", "body"} and any(
+        w.lower() in _BOILERPLATE_NAMES for value in _NAMES.findall(attributes) for w in _WORD.findall(value))
+    return _PLACE * (tag in _CONTENT_TAGS) - _PURPOSE * (tag in _BOILERPLATE_TAGS), named
+
+
+def _weigh_names(blocks: list[Block], named: dict[int, bool]) -> None:
+    """Hold the names of elements against the text in them, the less the more of the page's text they hold.
+
+    An element with half of the text is no surroundings, whatever it is called.  ``named`` has the elements with such
+    names (true), and articles without one (false), which outweigh the names around them.
+    """
+    held = dict.fromkeys(named, 0)
+    for block in blocks:
+        for parent in block.parents:
+            if parent in held:
+                held[parent] += len(block.text)
+    total = sum(len(b.text) for b in blocks)
+    for block in blocks:
+        against = 0
+        for parent in block.parents:
+            if parent in named:
+                against = against + max(0, _PURPOSE - 2 * _PURPOSE * held[parent] // total) if named[parent] else 0
+        block.evidence -= against
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks of text in order, with white space inside them turned into single spaces."""
     blocks: list[Block] = []
+    named: dict[int, bool] = {}
     open_: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, number, evidence with that of all parents
     parts: list[str] = []
     linked = in_link = at = number = 0
@@ -98,10 +114,11 @@ def blocks_of(page: str) -> list[Block]:
         elif tag in _INLINE:
             if tag == "a":
                 in_link = not closing
-            if not closing and _evidence_of(tag, found[3]) < 0:
+            if not closing and _purpose_of(tag, found[3])[1]:
                 # An inline element with a purpose of its own, such as a marked advert, is a block.
                 end_block()
-                open_.append((tag, number := number + 1, open_[-1][2] - _PURPOSE))
+                open_.append((tag, number := number + 1, open_[-1][2]))
+                named[number] = True
             elif closing and open_[-1][0] == tag:
                 end_block()
                 open_.pop()
@@ -118,27 +135,33 @@ def blocks_of(page: str) -> list[Block]:
             end_block()
             while open_[-1][0] == "p" or open_[-1][0] == tag and tag in {"li", "tr", "td", "th", "dt", "dd", "option"}:
                 open_.pop()
-            open_.append((tag, number := number + 1, open_[-1][2] + _evidence_of(tag, found[3])))
+            purpose, by_name = _purpose_of(tag, found[3])
+            open_.append((tag, number := number + 1, open_[-1][2] + purpose))
+            if purpose >= 0 and (by_name or purpose):
+                named[number] = by_name
     end_block()
+    _weigh_names(blocks, named)
     return blocks
 
 
 def _join_neighbours(blocks: list[Block]) -> None:
     """Link blocks that follow each other, the more the deeper the element both are in, and siblings.
 
-    Clear boilerplate is left out: an advert between two paragraphs says nothing about them.
+    Clear boilerplate is linked weakly, and the blocks around it are linked too: an advert says little about the
+    paragraphs beside it and does not part them.
     """
     last_in: dict[int, int] = {}
     before = -1
     for i, block in enumerate(blocks):
-        if block.evidence < -_LINKS:
-            continue
-        near = {before} if before >= 0 else set()
+        near = {j for j in (before, i - 1) if j >= 0}
         near |= {last_in[block.parents[-2]]} if len(block.parents) > 1 and block.parents[-2] in last_in else set()
         for j in near:
             shared = sum(a == b for a, b in zip(block.parents, blocks[j].parents))
             apart = len(block.parents) + len(blocks[j].parents) - 2 * shared
-            block.edges[j] = blocks[j].edges[i] = _NEIGHBOUR * 2 // (1 + apart)
+            clear = min(block.evidence, blocks[j].evidence) < -_LINKS
+            block.edges[j] = blocks[j].edges[i] = _NEIGHBOUR * 2 // (1 + apart) // (8 if clear else 1)
+        if block.evidence < -_LINKS:
+            continue
         if len(block.parents) > 1:
             last_in[block.parents[-2]] = i
         before = i

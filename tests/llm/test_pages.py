@@ -29,6 +29,17 @@ def test_article_without_its_surroundings():
                                "and cake.\nIt rained.\nCoffee\n2 < 3")
 
 
+def test_names_of_wrappers_do_not_cost_the_article():
+    """Made-up pages whose article stands in an element with a name that also marks boilerplate."""
+    story = "<p>A long paragraph about the café that opened its doors today, with music and cake.</p>" * 4
+    menu = '<div class="sidebar"><p>Other stories that our readers liked</p></div>'
+    for wrapper in ("has-sidebar", "elementor-widget-theme-post-content"):
+        assert main_text(f'<body><div class="{wrapper}">{story}{menu}</div></body>').count("café") == 4
+        assert "Other" not in main_text(f'<body><div class="{wrapper}">{story}{menu}</div></body>')
+    short = f'<div class="widget"><article>{story}</article></div>' + f"<footer>{'Terms and conditions of use. ' * 40}</footer>"
+    assert main_text(short).count("café") == 4 and "Terms" not in main_text(short)
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (None, "u", "<p"), (4, "u", "<article>a &am b &amp c<br>d" + "<div>" * 3000),
              (5, "u", "<script>never closed"), (6, "u", "<article>" + "<p>word</p>" * 20000), (1, "u", None)]
