@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.llm.bpe_codec import decode_with_ranks, encode_with_ranks
 from telemetra.llm.embedding_dedup import near_duplicate_vectors
 from telemetra.llm.html_text import extract_main_text
 from telemetra.llm.jaccard import jaccard_components
@@ -94,3 +95,12 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents", ["doc_id", "text"])
     return score_documents(docs, part_of_documents() == 1).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def byte_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    docs = read_corpus(spark, data_dir, "documents", ["doc_id", "text"])
+    return decode_with_ranks(encode_with_ranks(docs, ranks), ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"))
