@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.bpe_codec import decode_with_ranks, encode_with_ranks
+from telemetra.llm.collocations import collocations
 from telemetra.llm.embedding_dedup import near_duplicate_vectors
 from telemetra.llm.html_text import extract_main_text
 from telemetra.llm.jaccard import jaccard_components
@@ -104,3 +105,8 @@ def byte_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_with_ranks(encode_with_ranks(docs, ranks), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language among those that occur 100 times."""
+    return collocations(read_corpus(spark, data_dir, "documents", ["text", "lang"]))
