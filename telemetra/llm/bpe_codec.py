@@ -27,7 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Parts pre-tokens that share a queue; stands for no byte.
 _MARK = "\u0100"
 # Characters encoded together, and bytes of pre-tokens kept with their ids before a new start.
-_WINDOW, _REMEMBERED = 1 << 22, 100 << 20
+_WINDOW, _REMEMBERED = 1 << 21, 64 << 20
 
 
 def _members(character_class: str, stop: int) -> str:
