@@ -62,11 +62,10 @@ def run_sessionizer(spark: SparkSession, data_dir: str, gap_ms: int = 5000, lag_
     run = jobs.start_sessionizer(stream_table(spark, data_dir, "frames"), out, cp, gap_ms,
                                  lag_ms, allow, store=store)
     run_to_completion(*run.queries.values())
-    jobs.write_run_report(spark, run, os.path.join(out, "run_report"))
     emitted = jobs.read_batches(spark, run.outputs["session_features"], schemas.SESSION_FEATURE)
     if not close_at_end:
         return emitted
-    return emitted.unionByName(jobs.open_sessions(spark, run.checkpoints["sessions"]))
+    return emitted.unionByName(jobs.open_sessions(spark, run.checkpoints["sessions"], gap_ms))
 
 
 def _run_windows(spark: SparkSession, data_dir: str, sensors, topic: str,
@@ -76,7 +75,6 @@ def _run_windows(spark: SparkSession, data_dir: str, sensors, topic: str,
     run = jobs.start_window_aggregator(stream_table(spark, data_dir, "frames"), out, cp,
                                        sensors, topic, store=store)
     run_to_completion(*run.queries.values())
-    jobs.write_run_report(spark, run, os.path.join(out, "run_report"))
     emitted = jobs.read_batches(spark, run.outputs["windows"], schemas.WINDOW_FEATURE)
     still_open = jobs.open_windows(spark, run.checkpoints["windows"])
     return emitted.unionByName(still_open).select(*WINDOW_COLUMNS)
@@ -100,7 +98,8 @@ def run_stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None =
     out, cp, _ = _dirs(spark, "dedup", work_dir)
     run = jobs.start_dedup(stream_table(spark, data_dir, "frames"), out, cp)
     run_to_completion(*run.queries.values())
-    return jobs.read_batches(spark, run.outputs["frames"], schemas.ENVELOPE)
+    passed = jobs.read_batches(spark, run.outputs["frames"], schemas.ENVELOPE)
+    return passed.unionByName(jobs.held_frames(spark, run.checkpoints["dedup"]))
 
 
 def _run_route(spark: SparkSession, data_dir: str, route: str, work_dir: str | None) -> DataFrame:

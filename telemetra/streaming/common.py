@@ -52,27 +52,6 @@ def run_to_completion(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {exc}")
 
 
-def watermark_ms(query: StreamingQuery) -> int | None:
-    """The last event-time watermark the query reported, in epoch ms."""
-    from datetime import datetime
-
-    for progress in reversed(query.recentProgress):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            moment = datetime.fromisoformat(wm.replace("Z", "+00:00"))
-            return int(round(moment.timestamp() * 1000))
-    return None
-
-
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows the stateful operators dropped as too late, over the query's recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators") or []:
-            total += int(op.get("numRowsDroppedByWatermark") or 0)
-    return total
-
-
 def batch_path(root: str, batch_id: int) -> str:
     """Folder of one micro-batch's output; rewriting it on replay keeps sinks exactly-once."""
     return os.path.join(root, f"batch_id={batch_id}")

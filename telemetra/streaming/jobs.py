@@ -29,17 +29,13 @@ from telemetra import schemas
 from telemetra.operators.frames import extract_readings, raw_archive_rows, raw_frames, \
     sensor_allowlist, sensor_in
 from telemetra.operators.sessions import FEATURE_COLUMNS, SESSION_KEY, finish_sessions, \
-    session_inputs, sessionize
+    join_sessions, session_inputs, stream_sessions
 from telemetra.operators.windows import WINDOW_COLUMNS, WINDOW_SIZES_MS, finish_windows, \
     stream_window_means
 from telemetra.sources.topics import TopicStore, as_records
-from telemetra.streaming.common import (
-    batch_path,
-    query_name,
-    rows_dropped_by_watermark,
-    stored_state,
-    watermark_ms,
-)
+from telemetra.streaming.common import batch_path, query_name, stored_state
+from telemetra.streaming.first_copies import first_copies_for_good
+from telemetra.streaming.totals import batch_totals, read_totals
 
 
 @dataclass
@@ -49,6 +45,23 @@ class JobRun:
     queries: dict[str, StreamingQuery]
     outputs: dict[str, str]
     checkpoints: dict[str, str] = field(default_factory=dict)
+    totals: str | None = None
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """Batches, input rows, rows dropped as late and the last watermark of each query, over all runs so far.
+
+        Call it when the queries have stopped.  Late rows of one key and instant count as one.
+        """
+        for query in self.queries.values():
+            batch_totals(spark).wait(query.name)
+        return read_totals(spark, self.totals)
+
+
+def _followed(stream: DataFrame, label: str, totals: str) -> str:
+    """A name for a new query, whose batches are added up in the folder ``totals``."""
+    name = query_name(label)
+    batch_totals(stream.sparkSession).follow(name, label, totals)
+    return name
 
 
 def _publish(batch: DataFrame, batch_id: int, out_dir: str, store: TopicStore | None,
@@ -82,7 +95,7 @@ def start_sessionizer(frames: DataFrame, out_root: str, checkpoint_root: str,
     """
     trigger = trigger or {"availableNow": True}
     raw = raw_frames(frames)
-    archive_dir = os.path.join(out_root, "raw_archive")
+    archive_dir, totals = os.path.join(out_root, "raw_archive"), os.path.join(out_root, "totals")
     archived = raw_archive_rows(raw, source_tag)
     writer = archived.writeStream.format("parquet")
     if partition_by_date:
@@ -93,34 +106,42 @@ def start_sessionizer(frames: DataFrame, out_root: str, checkpoint_root: str,
     archive = (writer.option("path", archive_dir)
                .option("checkpointLocation", os.path.join(checkpoint_root, "archive"))
                .outputMode("append").trigger(**trigger)
-               .queryName(query_name("sessionizer_archive")).start())
+               .queryName(_followed(frames, "archive", totals)).start())
     inputs = session_inputs(sensor_allowlist(raw, allow)).withWatermark(
         "event_ts", f"{int(lag_ms)} milliseconds")
-    features = sessionize(inputs, gap_ms).select(*FEATURE_COLUMNS)
+    features = finish_sessions(stream_sessions(inputs, gap_ms)).select(*FEATURE_COLUMNS)
     features_dir = os.path.join(out_root, "session_features")
     checkpoint = os.path.join(checkpoint_root, "sessions")
     sessions = (features.writeStream.outputMode("append")
                 .option("checkpointLocation", checkpoint)
                 .foreachBatch(lambda b, i: _publish(b, i, features_dir, store,
                                                     "features-session", session_key_text()))
-                .trigger(**trigger).queryName(query_name("sessionizer_sessions")).start())
+                .trigger(**trigger).queryName(_followed(frames, "sessions", totals)).start())
     return JobRun({"archive": archive, "sessions": sessions},
                   {"raw_archive": archive_dir, "session_features": features_dir},
-                  {"sessions": checkpoint})
+                  {"sessions": checkpoint}, totals)
 
 
-def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Sessions that a stopped sessionizer still holds open, from its stored state."""
-    state = stored_state(spark, checkpoint)
-    if state is None:
-        return spark.createDataFrame([], schemas.SESSION_FEATURE)
-    # The aggregate's values come in the order it lists them, several under one name: rename by place.
-    names = [*SESSION_KEY, "session", "start_ts_ms", "end_ts_ms", "count", "n", "s", "q", "c", "peak",
-             "first_mean", "first_order", "last_mean", "last_order"]
-    fields = state.schema["value"].dataType.fields
-    named = StructType([StructField(n, f.dataType) for n, f in zip(names, fields, strict=True)])
-    sums = state.select(F.col("value").cast(named).alias("value")).select("value.*")
-    return finish_sessions(sums).select(*FEATURE_COLUMNS)
+def open_sessions(spark: SparkSession, checkpoint: str, gap_ms: int = 5000) -> DataFrame:
+    """Sessions that a stopped sessionizer still holds open, from its stored state.
+
+    The state has sums of sessions, and of instants that the watermark has not passed.
+    """
+    sums = ["start_ts_ms", "end_ts_ms", "count", "n", "s", "q", "c", "peak",
+            "first_mean", "first_order", "last_mean", "last_order"]
+    layouts = [[*SESSION_KEY, "session", *sums], sums]
+    parts = []
+    for operator, names in enumerate(layouts):
+        state = stored_state(spark, checkpoint, operator)
+        if state is None:
+            return spark.createDataFrame([], schemas.SESSION_FEATURE)
+        # The values come in the order the aggregate lists them, several under one name: rename by place.
+        fields = state.schema["value"].dataType.fields
+        named = StructType([StructField(n, f.dataType) for n, f in zip(names, fields, strict=True)])
+        values = state.select("key", F.col("value").cast(named).alias("value"))
+        parts.append(values.select(*[f"key.{c}" for c in SESSION_KEY],
+                                   *[f"value.{c}" for c in sums if not c.endswith("order")]))
+    return finish_sessions(join_sessions(parts[0].unionByName(parts[1]), gap_ms)).select(*FEATURE_COLUMNS)
 
 
 def domain_readings(frames: DataFrame, sensors: Sequence[str] | None) -> DataFrame:
@@ -142,13 +163,13 @@ def start_window_aggregator(frames: DataFrame, out_root: str, checkpoint_root: s
     readings = domain_readings(frames, sensors).withWatermark(
         "event_ts", f"{int(lag_ms)} milliseconds")
     windows = stream_window_means(readings, sizes_ms).select(*WINDOW_COLUMNS)
-    out_dir = os.path.join(out_root, "windows")
+    out_dir, totals = os.path.join(out_root, "windows"), os.path.join(out_root, "totals")
     checkpoint = os.path.join(checkpoint_root, "windows")
     query = (windows.writeStream.outputMode("append")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda b, i: _publish(b, i, out_dir, store, topic, window_key_text()))
-             .trigger(**trigger).queryName(query_name(f"windows_{topic}")).start())
-    return JobRun({"windows": query}, {"windows": out_dir}, {"windows": checkpoint})
+             .trigger(**trigger).queryName(_followed(frames, "windows", totals)).start())
+    return JobRun({"windows": query}, {"windows": out_dir}, {"windows": checkpoint}, totals)
 
 
 def open_windows(spark: SparkSession, checkpoint: str,
@@ -168,11 +189,11 @@ def open_windows(spark: SparkSession, checkpoint: str,
 
 def start_dedup(frames: DataFrame, out_root: str, checkpoint_root: str, lag_ms: int = 5000,
                 trigger: dict | None = None) -> JobRun:
-    """Remove redelivered events, keeping each event id once within the watermark.
+    """Remove redelivered events, keeping the copy of each event id that was ingested first.
 
-    Copies of a frame with a sensor clock share their event time, so once the id is
-    forgotten a repeat is late.  Without a clock the event time is the arrival, which
-    differs between copies; the ids of those frames are kept for good.
+    Copies of a frame with a sensor clock share their event time.  The earliest copy is held until the watermark passes
+    that time; a repeat that comes after it is late.  Without a clock the event time is the arrival,
+    which differs between copies; the ids of those frames are kept for good.
     Opt-in before windows and sessions: the aggregates themselves count repeats.
     """
     trigger = trigger or {"availableNow": True}
@@ -181,30 +202,27 @@ def start_dedup(frames: DataFrame, out_root: str, checkpoint_root: str, lag_ms:
     clocked = (frames.filter(has_clock)
                .withColumn("event_ts", F.timestamp_millis("sensor_timestamp_ms"))
                .withWatermark("event_ts", f"{int(lag_ms)} milliseconds")
-               .dropDuplicatesWithinWatermark(["event_id"]).select(*cols))
-    deduped = clocked.unionByName(frames.filter(~has_clock).dropDuplicates(["event_id"]))
-    out_dir = os.path.join(out_root, "frames")
+               .groupBy("event_id", F.window("event_ts", "1 millisecond"))
+               .agg(F.min_by(F.struct(*cols), "ingest_timestamp_ms").alias("frame")).select("frame.*"))
+    deduped = clocked.unionByName(first_copies_for_good(frames.filter(~has_clock)))
+    out_dir, totals = os.path.join(out_root, "frames"), os.path.join(out_root, "totals")
+    checkpoint = os.path.join(checkpoint_root, "dedup")
     query = (deduped.writeStream.format("parquet").option("path", out_dir)
-             .option("checkpointLocation", os.path.join(checkpoint_root, "dedup"))
+             .option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(**trigger)
-             .queryName(query_name("dedup_frames")).start())
-    return JobRun({"dedup": query}, {"frames": out_dir})
+             .queryName(_followed(frames, "dedup", totals)).start())
+    return JobRun({"dedup": query}, {"frames": out_dir}, {"dedup": checkpoint}, totals)
+
+
+def held_frames(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Frames that a stopped deduplication still holds until the watermark passes them."""
+    state = stored_state(spark, checkpoint)
+    if state is None:
+        return spark.createDataFrame([], schemas.ENVELOPE)
+    copy = state.schema["value"].dataType.names[0]
+    return state.select(F.col("value").getField(copy).alias("frame")).select("frame.*")
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder of per-batch outputs (empty when nothing was written)."""
     return read_if_written(spark, path, schema).select(*[f.name for f in schema.fields])
-
-
-def write_run_report(spark: SparkSession, run: JobRun, path: str) -> DataFrame:
-    """Add one row per query of a run: batches, input rows, rows dropped as late, watermark."""
-    rows = []
-    for name, q in run.queries.items():
-        progress = q.recentProgress
-        rows.append((name, len(progress), sum(int(p.get("numInputRows") or 0) for p in progress),
-                     rows_dropped_by_watermark(q), watermark_ms(q)))
-    report = spark.createDataFrame(
-        rows, "query string, batches int, input_rows bigint, dropped_late bigint, "
-              "watermark_ms bigint")
-    report.write.mode("append").parquet(path)
-    return report

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import time
 
+import pytest
+
 from telemetra import schemas
 from telemetra.operators.frames import raw_frames
 from telemetra.operators.sessions import FEATURE_COLUMNS, session_features, session_inputs, \
@@ -101,7 +104,60 @@ def test_late_frames_do_not_repeat_an_emitted_session(spark, tmp_path):
     emitted = jobs.read_batches(spark, run.outputs["session_features"], schemas.SESSION_FEATURE)
     still_open = jobs.open_sessions(spark, run.checkpoints["sessions"])
     assert [(r.start_ts_ms, r["count"]) for r in emitted.collect()] == [(100_000, 1)]
-    assert [(r.start_ts_ms, r.end_ts_ms, r["count"]) for r in still_open.collect()] == [(104_000, 121_000, 6)]
+    assert [(r.start_ts_ms, r.end_ts_ms, r["count"]) for r in still_open.collect()] == [(117_000, 121_000, 3)]
+    assert run.report(spark).where("query = 'sessions'").first().dropped_late == 3
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_no_two_sessions_within_the_gap_for_any_order_of_files(spark, tmp_path, seed):
+    """Made-up bursts whose files arrive out of order."""
+    pick = random.Random(seed)
+    times = [100_000 + burst * 9_000 + pick.randrange(0, 7_000, 500) for burst in range(9) for _ in range(4)]
+    times.sort(key=lambda t: t + pick.randrange(12_000))
+    rows = [(f"e{i}", t, i) for i, t in enumerate(times)]
+    frames = stream_of_files(spark, tmp_path, *[rows[i:i + 9] for i in range(0, 36, 9)])
+    run = jobs.start_sessionizer(frames, str(tmp_path / "out"), str(tmp_path / "cp"))
+    run_to_completion(*run.queries.values())
+    emitted = jobs.read_batches(spark, run.outputs["session_features"], schemas.SESSION_FEATURE)
+    found = emitted.unionByName(jobs.open_sessions(spark, run.checkpoints["sessions"])).orderBy("start_ts_ms").collect()
+    assert all(b.start_ts_ms - a.end_ts_ms > 5_000 for a, b in zip(found, found[1:]))
+    counted, largest, kept = sum(r["count"] for r in found), 0, 0
+    for i in range(0, 36, 9):
+        kept += sum(t >= largest - 5_000 for t in times[i:i + 9])
+        largest = max(largest, *times[i:i + 9])
+    assert counted >= kept  # a frame that is not late is never dropped
+
+
+def test_totals_cover_more_batches_than_spark_remembers(spark, tmp_path):
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        files = [[(f"e{i}", 100_000 + 20_000 * i, i), (f"late{i}", 50_000, i)] for i in range(6)]
+        run = jobs.start_sessionizer(stream_of_files(spark, tmp_path, *files), str(tmp_path / "out"), str(tmp_path / "cp"))
+        run_to_completion(*run.queries.values())
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert len(run.queries["sessions"].recentProgress) <= 2
+    report = {r["query"]: r for r in run.report(spark).collect()}
+    assert report["sessions"].dropped_late == 4 and report["sessions"].input_rows == 12
+    assert report["archive"].input_rows == 12
+    # A further run adds to the totals.
+    again = jobs.start_sessionizer(spark.readStream.schema(schemas.ENVELOPE).parquet(str(tmp_path / "part*")),
+                                   str(tmp_path / "out"), str(tmp_path / "cp"))
+    run_to_completion(*again.queries.values())
+    assert again.report(spark).where("query = 'sessions'").first().input_rows == 12
+
+
+def test_earliest_copy_of_several_files_in_one_batch(spark, tmp_path):
+    stream_of_files(
+        spark, tmp_path, [("a", 100_000, 900), ("n", 0, 500_000)], [("a", 100_000, 400), ("n", 0, 300_000)],
+        [("a", 100_000, 700), ("b", 101_000, 800), ("n", 0, 400_000)])
+    frames = spark.readStream.schema(schemas.ENVELOPE).parquet(str(tmp_path / "part*"))
+    run = jobs.start_dedup(frames, str(tmp_path / "out"), str(tmp_path / "cp"))
+    run_to_completion(*run.queries.values())
+    passed = jobs.read_batches(spark, run.outputs["frames"], schemas.ENVELOPE)
+    held = jobs.held_frames(spark, run.checkpoints["dedup"])
+    assert sorted((r.event_id, r.ingest_timestamp_ms) for r in passed.unionByName(held).collect()) == [
+        ("a", 400), ("b", 800), ("n", 300_000)]
 
 
 def test_repeats_without_a_sensor_clock_are_dropped_whenever_they_come(spark, tmp_path):
@@ -110,7 +166,8 @@ def test_repeats_without_a_sensor_clock_are_dropped_whenever_they_come(spark, tm
         [("a", 0, 950_000), ("b", 100_000, 950_000), ("d", 0, 950_000)])
     run = jobs.start_dedup(frames, str(tmp_path / "out"), str(tmp_path / "cp"))
     run_to_completion(*run.queries.values())
-    got = jobs.read_batches(spark, run.outputs["frames"], schemas.ENVELOPE)
+    got = jobs.read_batches(spark, run.outputs["frames"], schemas.ENVELOPE).unionByName(
+        jobs.held_frames(spark, run.checkpoints["dedup"]))
     assert sorted((r.event_id, r.ingest_timestamp_ms) for r in got.collect()) == [
         ("a", 100_000), ("b", 100_000), ("c", 900_000), ("d", 950_000)]
 
