@@ -10,6 +10,8 @@ a new folder under the shared checkpoint folder is taken.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telemetra import schemas
-from telemetra.functions.core import key_hash
+from telemetra.functions.core import key_hash, parse_utc
 from telemetra.operators import decode
 from telemetra.operators.dedup import latest_by_key
 from telemetra.operators.frames import raw_frames
@@ -35,8 +37,8 @@ from telemetra.operators.windows import WINDOW_COLUMNS
 from telemetra.runtime import apply_job_conf, new_work_dir
 from telemetra.sensors import ENV_SENSORS, HEALTH_SENSORS, POWER_SENSORS
 from telemetra.sources.tables import read_if_written, read_table, write_new_table
-from telemetra.sources.topics import TopicStore
-from telemetra.streaming import jobs, topic_jobs
+from telemetra.sources.topics import EARLIEST, TopicStore, stream_topics
+from telemetra.streaming import jobs, live_buffer, topic_jobs
 from telemetra.streaming.common import query_name, run_to_completion, stream_table
 
 
@@ -102,6 +104,37 @@ def run_stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None =
     return passed.unionByName(jobs.held_frames(spark, run.checkpoints["dedup"]))
 
 
+# Topics that carry raw frames, and the time from which they are replayed.
+REPLAYED_TOPICS = (decode.RAW_TOPIC, decode.PROCESSED_TOPIC)
+REPLAY_FROM = "2026-11-09 00:00:00"
+
+
+def run_topic_replay(spark: SparkSession, data_dir: str, topics: Sequence[str] = REPLAYED_TOPICS,
+                     start: str | datetime | None = None, work_dir: str | None = None) -> DataFrame:
+    """Every record of the topics from a point in time on, in each topic partition.
+
+    ``start`` may also be ``earliest`` or ``latest``.  A later run with the same ``work_dir`` adds the records that have
+    arrived since, whatever its ``start`` says.
+    """
+    out, cp, _ = _dirs(spark, "topic-replay", work_dir)
+    records = stream_topics(spark, data_dir, cp, topics, start or parse_utc(REPLAY_FROM))
+    replay = (records.writeStream.format("parquet").option("path", os.path.join(out, "records"))
+              .option("checkpointLocation", os.path.join(cp, "replay")).trigger(availableNow=True)
+              .queryName(query_name("topic_replay")).start())
+    run_to_completion(replay)
+    return read_if_written(spark, os.path.join(out, "records"), schemas.MESSAGE)
+
+
+def run_live_buffer(spark: SparkSession, data_dir: str, start: str | datetime = EARLIEST,
+                    work_dir: str | None = None) -> DataFrame:
+    """The live view's buffer of the newest 250 messages after the last record of a stream of all topics."""
+    apply_job_conf(spark)
+    out, cp, _ = _dirs(spark, "live-buffer", work_dir)
+    run = live_buffer.start_live_buffer(stream_topics(spark, data_dir, cp, start=start), out, cp)
+    run_to_completion(*run.queries.values())
+    return live_buffer.read_live_buffer(spark, run.outputs["buffer"])
+
+
 def _run_route(spark: SparkSession, data_dir: str, route: str, work_dir: str | None) -> DataFrame:
     out, cp, store = _dirs(spark, f"feature-{route}", work_dir)
     run = topic_jobs.start_feature_route(stream_table(spark, data_dir, "messages"), route, out,

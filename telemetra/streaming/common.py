@@ -36,6 +36,17 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def stored_state(spark: SparkSession, checkpoint: str, operator: int = 0) -> DataFrame | None:
     """Keys and values a stateful operator held after its last batch; None before any batch."""
     if not _is_directory(spark, os.path.join(checkpoint, "state", str(operator))):
