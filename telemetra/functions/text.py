@@ -63,7 +63,7 @@ def base64_text(binary: Column) -> Column:
 
 
 # Standard alphabet, padded, no white space; the empty string is valid.
-BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def strict_unbase64(text: Column) -> Column:
