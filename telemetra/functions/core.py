@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once for a row however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def event_time_ms(sensor_ms: Column | str = "sensor_timestamp_ms",
                   ingest_ms: Column | str = "ingest_timestamp_ms") -> Column:
     """Event time: the sensor clock when it is above 0, else the ingest clock."""
@@ -33,15 +40,6 @@ def key_hash(*cols: str | Column) -> Column:
     return F.sha2(F.to_json(F.array(*[p.cast("string") for p in parts])), 256)
 
 
-def newest_first(*cols: str | Column) -> list[Column]:
-    """Descending sort keys with nulls last, for 'newest first' orderings."""
-    out = []
-    for c in cols:
-        col = F.col(c) if isinstance(c, str) else c
-        out.append(col.desc_nulls_last())
-    return out
-
-
 def ts_literal(moment) -> Column:
     """A timestamp literal for an aware ``datetime`` (or epoch ms), independent of the session zone."""
     if isinstance(moment, int):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
+from telemetra.functions.core import computed_once
 from telemetra.functions.jsonrec import whole_json
 from telemetra.functions.text import strip, utf8_text
 
@@ -84,37 +85,6 @@ def byte_stats(payload: Column) -> Column:
     return _byte_stats_arrow(payload)
 
 
-def unsigned_bytes(payload: Column) -> Column:
-    """The payload as an array of integers 0..255, built JVM-side (empty stays empty)."""
-    return F.transform(
-        F.regexp_extract_all(F.hex(payload), F.lit("(..)"), 1),
-        lambda h: F.conv(h, 16, 10).cast("bigint"),
-    )
-
-
-def byte_stats_jvm(payload: Column) -> Column:
-    """Same result as :func:`byte_stats`, computed with built-in array expressions."""
-    arr = unsigned_bytes(payload)
-    acc = F.aggregate(
-        arr,
-        F.struct(F.lit(0).cast("bigint").alias("s"), F.lit(0).cast("bigint").alias("q"),
-                 F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("m")),
-        lambda a, x: F.struct(
-            (a["s"] + x).alias("s"),
-            (a["q"] + x * x).alias("q"),
-            (a["c"] + F.when(x > 0, 1).otherwise(0)).alias("c"),
-            F.greatest(a["m"], x).alias("m"),
-        ),
-    )
-    return F.struct(
-        F.coalesce(F.octet_length(payload).cast("bigint"), F.lit(0).cast("bigint")).alias("samples"),
-        acc["s"].alias("sample_sum"),
-        acc["q"].alias("sample_sq_sum"),
-        acc["m"].alias("peak"),
-        acc["c"].alias("nonzero"),
-    )
-
-
 # A number as Java's Double.parseDouble reads it in its decimal form: optional sign,
 # digits with an optional point, optional exponent, or NaN / Infinity.  Lower-case
 # "inf" and "nan" are not numbers.
@@ -139,24 +109,21 @@ def reading_value(payload: Column) -> Column:
     its first element; a string its numeric content.  Any other text must itself
     be a number.
     """
-    text = strip(utf8_text(payload))
-    first = F.substring(text, 1, 1)
-    # Parse only text that starts like JSON; binary samples never reach the parser.
-    last = F.substring(text, -1, 1)
+    return computed_once(strip(utf8_text(payload)), _text_reading)
+
+
+def _text_reading(text: Column) -> Column:
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    # Parse only text that starts and ends like JSON; binary samples never reach the parser.
     closed = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
               | ((first == '"') & (last == '"') & (F.length(text) > 1)))
-    doc = F.when(closed, whole_json(text))
 
-    def field(path: str) -> Column:
+    def field(doc: Column, path: str) -> Column:
         return _numeric(F.try_variant_get(doc, path, "string"))
 
-    from_object = F.coalesce(*[field(f"$.{name}") for name in READING_FIELDS])
-    from_array = field("$[0]")
-    from_string = field("$")
-    return (
-        F.when(text == "", F.lit(None).cast("double"))
-        .when(first == "{", F.when(doc.isNotNull(), from_object))
-        .when(first == "[", F.when(doc.isNotNull(), from_array))
-        .when(first == '"', F.when(doc.isNotNull(), from_string))
-        .otherwise(_numeric(text))
-    )
+    def from_json(doc: Column) -> Column:
+        from_object = F.coalesce(*[field(doc, f"$.{name}") for name in READING_FIELDS])
+        return F.when(first == "{", from_object).when(first == "[", field(doc, "$[0]")).otherwise(field(doc, "$"))
+
+    return F.when(closed, computed_once(whole_json(text), from_json)).when(
+        ~first.isin("", "{", "[", '"'), _numeric(text))

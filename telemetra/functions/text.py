@@ -31,12 +31,6 @@ def strip_py(text: str | None) -> str:
     return text[start:end]
 
 
-def blank_to_null(col: Column) -> Column:
-    """Null when the value is null or empty after :func:`strip`."""
-    stripped = strip(col)
-    return F.when(stripped != "", stripped)
-
-
 def utf8_text(binary: Column) -> Column:
     """Decode bytes as UTF-8, replacing invalid sequences with U+FFFD."""
     return F.make_valid_utf8(binary.cast("string"))

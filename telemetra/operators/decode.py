@@ -8,9 +8,12 @@ two always add up to the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.functions.core import computed_once
 from telemetra.functions.envelope_codec import decode_envelope
 from telemetra.functions.jsonrec import Field, object_doc, parse_record, snake_or_camel
 from telemetra.functions.text import BASE64_PATTERN, base64_text, strip, utf8_text
@@ -46,6 +49,20 @@ def json_envelope_fields() -> list[Field]:
     return fields
 
 
+def _record(text: Column, fields: list[Field], optional: Sequence[Field] = ()) -> Column:
+    """Struct of a JSON record's fields, whether it is valid and why not; the text is parsed once."""
+    def read(doc: Column) -> Column:
+        valid, reason, values = parse_record(doc, fields)
+        return F.struct(valid.alias("_valid"), reason.alias("_reason"), *values,
+                        *[f.value(doc).alias(f.column) for f in optional])
+    return computed_once(object_doc(text), read)
+
+
+def _with_record(rows: DataFrame, record: Column, name: str) -> DataFrame:
+    """Add ``record`` as an exploded array of one, so that a later filter refers to it and does not repeat it."""
+    return rows.select("*", F.explode(F.array(record)).alias(name))
+
+
 def classify_raw(messages: DataFrame) -> DataFrame:
     """Add the decode outcome of each raw message: ``kind`` protobuf, json or rejected.
 
@@ -54,13 +71,12 @@ def classify_raw(messages: DataFrame) -> DataFrame:
     """
     proto = decode_envelope(F.col("value"))
     with_proto = messages.withColumn("_pb", proto)
-    doc = object_doc(_text(F.col("value")))
-    valid, reason, values = parse_record(doc, json_envelope_fields())
-    b64 = F.col("_json.payload_b64")
-    b64_ok = F.coalesce(b64.rlike(BASE64_PATTERN), F.lit(False))
-    staged = with_proto.withColumn("_json", F.struct(*values)).withColumn(
-        "_json_ok", valid & b64_ok).withColumn(
-        "_json_reason", F.coalesce(reason, F.when(~b64_ok, F.lit("payload_b64 is not valid base64"))))
+    # An envelope in protobuf needs no look at its text.
+    record = _record(F.when(~F.col("_pb.ok"), _text(F.col("value"))), json_envelope_fields())
+    b64_ok = F.coalesce(F.col("_json.payload_b64").rlike(BASE64_PATTERN), F.lit(False))
+    staged = _with_record(with_proto, record, "_json").withColumn(
+        "_json_ok", F.col("_json._valid") & b64_ok).withColumn("_json_reason", F.coalesce(
+            "_json._reason", F.when(~b64_ok, F.lit("payload_b64 is not valid base64"))))
     is_pb = F.col("_pb.ok")
     is_json = ~is_pb & F.col("_json_ok")
     kind = F.when(F.col("value").isNull(), "rejected").when(is_pb, "protobuf") \
@@ -102,12 +118,6 @@ def dead_letters(rejected: DataFrame, original_topic: str = RAW_TOPIC) -> DataFr
     )
 
 
-def dead_letter_json(letters: DataFrame) -> DataFrame:
-    """The dead-letter topic value: JSON with the payload as an escaped string."""
-    return letters.select(F.to_json(F.struct("original_topic", "error", "timestamp", "payload"))
-                          .alias("value"))
-
-
 def decode_quality(messages: DataFrame) -> DataFrame:
     """Per stored content type: messages, protobuf, JSON and rejected counts."""
     classified = classify_raw(messages.filter(F.col("topic") == RAW_TOPIC))
@@ -178,17 +188,14 @@ def ingest_raw_rows(messages: DataFrame, source_tag: str = "ingest"
 
 
 def _records(messages: DataFrame, topics: list[str], fields: list[Field],
-             optional: list[Field] = ()) -> tuple[DataFrame, DataFrame]:
-    msgs = messages.filter(F.col("topic").isin(topics))
-    doc = object_doc(_text(F.col("value")))
-    valid, reason, values = parse_record(doc, fields)
-    extra = [f.value(doc).alias(f.column) for f in optional]
-    staged = msgs.select("topic", "partition", "offset", "msg_ts", "value",
-                         valid.alias("_valid"), reason.alias("reason"), *values, *extra)
-    accepted = staged.filter(F.col("_valid")).drop("_valid", "reason", "value")
-    rejected = staged.filter(~F.col("_valid")).select(
+             optional: Sequence[Field] = ()) -> tuple[DataFrame, DataFrame]:
+    msgs = messages.filter(F.col("topic").isin(topics)).select("topic", "partition", "offset", "msg_ts", "value")
+    staged = _with_record(msgs, _record(_text(F.col("value")), fields, optional), "_record")
+    accepted = staged.filter("_record._valid").select("topic", "partition", "offset", "msg_ts", "_record.*").drop(
+        "_valid", "_reason")
+    rejected = staged.filter("NOT _record._valid").select(
         "topic", "partition", "offset",
-        F.coalesce(F.col("reason"), F.lit("invalid record")).alias("reason"), "value")
+        F.coalesce("_record._reason", F.lit("invalid record")).alias("reason"), "value")
     return accepted, rejected
 
 

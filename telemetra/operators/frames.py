@@ -19,11 +19,6 @@ def raw_frames(envelopes: DataFrame) -> DataFrame:
     return envelopes.filter(F.col("event_type") == RAW_FRAME)
 
 
-def with_event_time(envelopes: DataFrame, column: str = "t") -> DataFrame:
-    """Add the event time in ms: sensor clock when above 0, else the ingest clock."""
-    return envelopes.withColumn(column, event_time_ms())
-
-
 def sensor_allowlist(frames: DataFrame, allow: str | list[str] | None) -> DataFrame:
     """Keep frames whose upper-cased sensor type is on the allow-list.
 
@@ -75,12 +70,10 @@ def raw_archive_rows(frames: DataFrame, source_tag: str = "stream") -> DataFrame
 
 
 def extract_readings(frames: DataFrame) -> DataFrame:
-    """One numeric reading per frame that holds one; frames without a reading are dropped."""
-    return (
-        frames.select(
-            "event_id", "device_id", "sensor_type",
-            event_time_ms().alias("timestamp_ms"),
-            reading_value(F.col("payload")).alias("value"),
-        )
-        .filter(F.col("value").isNotNull())
-    )
+    """One numeric reading per frame that holds one; frames without a reading are dropped.
+
+    They are dropped as empty arrays: a filter would work out every reading a second time.
+    """
+    found = F.filter(F.array(reading_value(F.col("payload"))), lambda value: value.isNotNull())
+    return frames.select("event_id", "device_id", "sensor_type", event_time_ms().alias("timestamp_ms"),
+                         F.explode(found).alias("value"))

@@ -68,6 +68,16 @@ def variance_score(vector: Column) -> tuple[Column, Column]:
     return score, label
 
 
+def result_id() -> Column:
+    """The stable id of a result: equal for one device, session, sensor and model version."""
+    return F.concat(F.lit("inf-"), key_hash("device_id", "session_id", "sensor_type", "model_version"))
+
+
+def alert_id(result: Column) -> Column:
+    """The id of the alert that a result raises."""
+    return F.concat(F.lit("alt-"), result)
+
+
 def inference_results(requests: DataFrame, score: Column, label: Column,
                       model_version: Column | str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """Results: request key and bounds, model version, label, score and a stable id.
@@ -80,8 +90,7 @@ def inference_results(requests: DataFrame, score: Column, label: Column,
         version.alias("model_version"), label.alias("label"), score.alias("score"),
     )
     return scored.select(
-        F.concat(F.lit("inf-"), key_hash("device_id", "session_id", "sensor_type",
-                                         "model_version")).alias("event_id"),
+        result_id().alias("event_id"),
         *RESULT_COLUMNS[1:],
     )
 
@@ -95,7 +104,7 @@ def score_requests(requests: DataFrame) -> DataFrame:
 def threshold_alerts(results: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """An alert for each result with ``score >= threshold``, whatever the label."""
     return results.filter(F.col("score") >= F.lit(threshold)).select(
-        F.concat(F.lit("alt-"), F.col("event_id")).alias("event_id"),
+        alert_id(F.col("event_id")).alias("event_id"),
         "device_id", "session_id", "sensor_type", "model_version", "label", "score",
         F.lit(float(threshold)).alias("threshold"), "start_ts_ms", "end_ts_ms",
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from telemetra import schemas
 from telemetra.functions.core import key_hash, ts_literal
 from telemetra.operators.dedup import latest_by_key, text_columns_after
+from telemetra.operators.scoring import alert_id, result_id
 
 SESSION_NATURAL_KEY = ("device_id", "session_id", "sensor_type", "start_ts_ms")
 WINDOW_NATURAL_KEY = ("device_id", "sensor_type", "window_start_ms", "window_size_ms")
@@ -86,20 +87,12 @@ def with_tier(rows: DataFrame, time_col: str, as_of: datetime, days: int) -> Dat
     return rows.withColumn("tier", F.when(F.coalesce(cold, F.lit(False)), "cold").otherwise("hot"))
 
 
-def widen_raw_rows(rows: DataFrame) -> DataFrame:
-    """Give raw rows of any layout the thirteen-column layout; missing columns become null."""
-    template = rows.sparkSession.createDataFrame([], schemas.RAW_ARCHIVE)
-    widened = template.unionByName(rows, allowMissingColumns=True)
-    return widened.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_ARCHIVE.fields])
-
-
 def table_defaults(rows: DataFrame, table: str, inserted_at=None) -> DataFrame:
     """Fill the stored-table defaults: insert time, ``source`` for raw rows, derived event ids.
 
-    Raw rows without a source take ``ingest``.  Derived rows without an
-    ``event_id`` take a hash of their natural key (sessions: device, session,
-    sensor, start; windows: device, sensor, start, size; results and alerts:
-    device, session, sensor, model version, start).
+    Raw rows without a source take ``ingest``.  Derived rows without an ``event_id`` take a hash of their
+    natural key (sessions: device, session, sensor, start; windows: device, sensor, start, size).  Results and
+    alerts take the ids that scoring gives them, of device, session, sensor and model version.
     """
     now = inserted_at if inserted_at is not None else F.current_timestamp()
     time_col = schemas.FACT_TABLE_TIME[table]
@@ -110,16 +103,13 @@ def table_defaults(rows: DataFrame, table: str, inserted_at=None) -> DataFrame:
         out = out.withColumn("source", F.coalesce(F.col("source"), F.lit("ingest"))) \
             if "source" in out.columns else out.withColumn("source", F.lit("ingest"))
     else:
-        key = {
-            "session_rows": SESSION_NATURAL_KEY,
-            "env_windows": WINDOW_NATURAL_KEY,
-            "power_windows": WINDOW_NATURAL_KEY,
-            "result_rows": ("device_id", "session_id", "sensor_type", "model_version",
-                            "start_ts_ms"),
-            "alert_rows": ("device_id", "session_id", "sensor_type", "model_version",
-                           "start_ts_ms"),
-        }[table]
-        hashed = key_hash(*key)
+        hashed = {
+            "session_rows": lambda: key_hash(*SESSION_NATURAL_KEY),
+            "env_windows": lambda: key_hash(*WINDOW_NATURAL_KEY),
+            "power_windows": lambda: key_hash(*WINDOW_NATURAL_KEY),
+            "result_rows": result_id,
+            "alert_rows": lambda: alert_id(result_id()),
+        }[table]()
         out = out.withColumn("event_id", F.coalesce(F.col("event_id"), hashed)) \
             if "event_id" in out.columns else out.withColumn("event_id", hashed)
     target = schemas.TABLES[table]

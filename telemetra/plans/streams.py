@@ -258,13 +258,14 @@ def table_loader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "messages")
     now = F.current_timestamp()
     raw, bad_raw = decode.ingest_raw_rows(messages)
+    processed, bad_processed = decode.decode_processed_records(messages)
     sessions, bad_sessions = decode.decode_session_records(
         messages, ["features-session", "features-health", "features-base"])
     windows, bad_windows = decode.decode_window_records(messages)
     results, bad_results = decode.decode_result_records(messages)
     alerts, bad_alerts = decode.decode_result_records(messages, "inference-alerts", with_threshold=True)
     staged = {
-        "raw_archive": raw.drop("partition", "offset"),
+        "raw_archive": raw.unionByName(processed).drop("partition", "offset"),
         "session_rows": sessions.select(*FEATURE_COLUMNS),
         "env_windows": windows.filter(F.col("topic") == "features-env").select(*WINDOW_COLUMNS),
         "power_windows": windows.filter(F.col("topic") == "features-power").select(
@@ -274,7 +275,7 @@ def table_loader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     staged = {name: table_defaults(df, name, now) for name, df in staged.items()}
     rejects = [bad.select("topic", "partition", "offset", "reason") for bad in
-               (bad_raw, bad_sessions, bad_windows, bad_results, bad_alerts)]
+               (bad_raw, bad_processed, bad_sessions, bad_windows, bad_results, bad_alerts)]
     staged["rejected_messages"] = reduce(DataFrame.unionByName, rejects)
     root = new_work_dir(spark, "table-loader")
     counts = []
