@@ -1,13 +1,16 @@
-"""Reviews of stored health sessions and their scores: outliers, gaps in the pipeline, and how far models agree."""
+"""Reviews of stored health sessions and their scores: outliers, gaps in the pipeline, how far models agree, and drift."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.operators.dedup import latest_by_key
 from telemetra.operators.tables import SESSION_NATURAL_KEY
 from telemetra.operators.window_anomalies import finite
+from telemetra.plans_support import materialize
 from telemetra.sensors import HEALTH_SENSORS
 
 SESSION_FEATURES = ("duration_ms", "peak_payload_bytes", "mean_payload_bytes", "std_payload_bytes",
@@ -85,3 +88,33 @@ def model_agreement(results: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("a.model_version").alias("model_a"), F.col("b.model_version").alias("model_b"),
                          F.col("a.label").alias("label_a"), F.col("b.label").alias("label_b")).agg(
         F.count("*").alias("sessions"), F.avg(F.col("b.score") - F.col("a.score")).alias("mean_score_gap"))
+
+
+def feature_drift(sessions: DataFrame, since: datetime) -> DataFrame:
+    """How far the distribution of each health session feature moved at ``since``, by the two-sample Kolmogorov-Smirnov test.
+
+    Equal values are counted before they are sorted.  The sorted values lie in ranges, each task sums its own, and
+    a range starts from the sums of those before it, so three sensors with eight features keep all tasks busy.
+    """
+    rows = health_session_features(sessions)
+    features = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("x")) for c in SESSION_FEATURES]))
+    new = F.col("start_ts_ms") >= int(since.timestamp() * 1000)
+    counts = rows.select("sensor_type", features.alias("f"), new.alias("new")).groupBy(
+        "sensor_type", "f.feature", "f.x").agg(F.count_if(~F.col("new")).alias("old"), F.count_if("new").alias("new"))
+    group, sides = ["sensor_type", "feature"], ("old", "new")
+    partitions = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(counts.repartitionByRange(partitions, *group, "x").withColumn("range", F.spark_partition_id()))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*group, "range").agg(*[F.sum(c).alias(c) for c in sides]).select(
+        *group, "range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in sides],
+        *[F.sum(c).over(whole).alias(f"{c}_sessions") for c in sides])
+    here = Window.partitionBy(*group, "range").orderBy("x")
+    # One row for each range and group.
+    shares = ranged.select("*", *[F.sum(c).over(here).alias(f"{c}_here") for c in sides]).join(
+        F.broadcast(sums), [*group, "range"]).where("old_sessions > 0 AND new_sessions > 0")
+    share = {c: (F.col(f"{c}_before") + F.col(f"{c}_here")) / F.col(f"{c}_sessions") for c in sides}
+    n, m = F.col("old_sessions"), F.col("new_sessions")
+    return shares.groupBy(*group, "old_sessions", "new_sessions").agg(
+        F.max(F.abs(share["old"] - share["new"])).alias("distance")).withColumn(
+        "drifted", F.col("distance") > 1.358 * F.sqrt((n + m) / (n * m)))

@@ -17,6 +17,7 @@ from telemetra.operators.frames import raw_archive_rows
 from telemetra.operators.outages import device_outages
 from telemetra.operators.restore import restored_frames
 from telemetra.operators.session_review import model_agreement, pipeline_gaps, session_outliers
+from telemetra.operators.site_energy import site_energy_daily
 from telemetra.operators.window_anomalies import window_anomalies
 from telemetra.plans import reviews
 from telemetra.plans.reference_sql import reference_sql
@@ -39,10 +40,12 @@ def assert_close(got, want):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_window_anomalies_match_reference(spark, data_root, folder):
+@pytest.mark.parametrize("report,sql_name", [(reviews.window_anomalies_report, "window_anomalies"),
+                                             (reviews.site_energy_daily_report, "site_energy_daily")])
+def test_sums_match_reference(spark, data_root, folder, report, sql_name):
     data_dir = os.path.join(data_root, folder)
-    got = reviews.window_anomalies_report(spark, data_dir)
-    want = duck(data_dir).execute(f"SELECT {', '.join(got.columns)} FROM ({reference_sql.load('window_anomalies')})")
+    got = report(spark, data_dir)
+    want = duck(data_dir).execute(f"SELECT {', '.join(got.columns)} FROM ({reference_sql.load(sql_name)})")
     assert_close(got.collect(), want.fetchall())
 
 
@@ -196,3 +199,28 @@ def test_odd_payloads(spark, payload, encoding, want):
     assert got.event_type == "RawFrame" and got.sensor_timestamp_ms == 0 and got.session_id == ""
 
 
+
+
+def test_erasure_leaves_the_rest_and_has_nothing_left_to_do(spark, data_root, tmp_path):
+    data_dir, out = os.path.join(data_root, "sf0.01"), str(tmp_path / "out")
+    erased = {r.table_name: r.n for r in reviews.device_erasure_job(spark, data_dir, out_dir=out).groupBy(
+        "table_name").agg({"rows": "sum"}).toDF("table_name", "n").collect()}
+    assert set(erased) == set(schemas.FACT_TABLE_TIME)
+    for name, removed in erased.items():
+        before, after = rows_of_spark(read_table(spark, data_dir, name)), rows_of_spark(read_table(spark, out, name))
+        assert not after - before and sum(before.values()) - sum(after.values()) == removed
+    assert reviews.device_erasure_job(spark, out).count() == 0
+
+
+def test_energy_moves_with_the_device(spark):
+    """Made-up minutes of one device that moves within an hour, and of one that is not registered."""
+    start = int(NOON.timestamp() * 1000)
+    minutes = [("d", 0, 60.0), ("d", 1, 60.0), ("d", 2, 600.0), ("d", 70, 600.0), ("n", 0, 6.0), ("d", 3, float("nan"))]
+    rows = [("e", d, "WATT", start + m * 60_000, 0, 60_000, 1, v, "v1", NOON) for d, m, v in minutes]
+    moves = [("d", " hall ", "", "", datetime(2026, 11, 3, 12, 2, tzinfo=timezone.utc)), ("d", "", "", "", NOON),
+             ("d", "old", "", "", datetime(2026, 11, 1, tzinfo=timezone.utc))]
+    got = site_energy_daily(spark.createDataFrame([*rows, rows[0]], schemas.WINDOW_ROWS),
+                            spark.createDataFrame(moves, schemas.DEVICES)).collect()
+    day, hour = NOON.date(), NOON.replace(tzinfo=None)
+    assert_close([(r[0], *r[1:5], r[5].replace(tzinfo=None)) for r in got], [
+        ("", day, 1, 0.002, 0.002, hour), ("hall", day, 1, 0.02, 0.01, hour), (None, day, 1, 0.0001, 0.0001, hour)])
