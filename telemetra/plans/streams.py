@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from telemetra import schemas
@@ -39,7 +40,7 @@ from telemetra.sensors import ENV_SENSORS, HEALTH_SENSORS, POWER_SENSORS
 from telemetra.sources.tables import read_if_written, read_table, write_new_table
 from telemetra.sources.topics import EARLIEST, TopicStore, stream_topics
 from telemetra.streaming import jobs, live_buffer, topic_jobs
-from telemetra.streaming.common import query_name, run_to_completion, stream_table
+from telemetra.streaming.common import batch_path, path_exists, query_name, run_to_completion, stream_table
 
 
 REJECTED = (StructType().add("topic", "string").add("partition", "integer").add("offset", "long")
@@ -289,15 +290,31 @@ def table_loader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _scored(features: DataFrame) -> DataFrame:
+    return score_requests(inference_gate(feature_vectors(features))).select(*RESULT_COLUMNS)
+
+
+def _start_scoring(spark: SparkSession, features_dir: str, root: str, checkpoint: str) -> StreamingQuery:
+    """Score the sessions that a sessionizer has written since the last run, and store results and alerts."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        results, alerts = (batch_path(os.path.join(root, name), batch_id) for name in ("results", "alerts"))
+        _scored(batch).write.mode("overwrite").parquet(results)
+        threshold_alerts(spark.read.schema(schemas.RESULT).parquet(results)).write.mode("overwrite").parquet(alerts)
+
+    features = spark.readStream.schema(schemas.SESSION_FEATURE).parquet(features_dir)
+    return (features.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+            .trigger(availableNow=True).queryName(query_name("scoring")).start())
+
+
 def end_to_end_stream_job(spark: SparkSession, data_dir: str, work_dir: str | None = None
     ) -> DataFrame:
     """The whole flow from raw topic messages to raw, session, window, result and alert tables.
 
     Raw messages are decoded into envelopes by one stream that writes them as
     closed files; the sessionizer and both aggregators stream those files, and
-    scoring runs on the session features.  Sessions and windows still open when
-    the finite input ends are added from the streams' state.  Returns rows per
-    output table.
+    scoring streams the session features, so a later run scores only new sessions.
+    Sessions and windows still open when the finite input ends are added from the
+    streams' state, and scored without being stored.  Returns rows per output table.
     """
     apply_job_conf(spark)
     root = work_dir or new_work_dir(spark, "end-to-end")
@@ -328,22 +345,22 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str, work_dir: str | No
                                          "power-features", store=store)
     run_to_completion(*sessions.queries.values(), *env.queries.values(),
                       *power.queries.values())
-    features = jobs.read_batches(
-        spark, sessions.outputs["session_features"], schemas.SESSION_FEATURE).unionByName(
-        jobs.open_sessions(spark, sessions.checkpoints["sessions"]))
+    emitted = sessions.outputs["session_features"]
+    if path_exists(spark, emitted):
+        run_to_completion(_start_scoring(spark, emitted, root, os.path.join(cp, "scoring")))
+    still_open = jobs.open_sessions(spark, sessions.checkpoints["sessions"])
+    open_results = _scored(still_open)
     env_windows, power_windows = (
         jobs.read_batches(spark, run.outputs["windows"], schemas.WINDOW_FEATURE)
         .unionByName(jobs.open_windows(spark, run.checkpoints["windows"])) for run in (env, power))
-    results = score_requests(inference_gate(feature_vectors(features))).select(*RESULT_COLUMNS)
-    stored_results = write_new_table(results, new_work_dir(spark, "results"))
-    stored_alerts = write_new_table(threshold_alerts(stored_results), new_work_dir(spark, "alerts"))
     outputs = {
         "raw_archive": jobs.read_batches(spark, sessions.outputs["raw_archive"], schemas.RAW_ROW),
-        "session_features": features,
+        "session_features": jobs.read_batches(spark, emitted, schemas.SESSION_FEATURE).unionByName(still_open),
         "env_windows": env_windows,
         "power_windows": power_windows,
-        "result_rows": stored_results,
-        "alert_rows": stored_alerts,
+        "result_rows": jobs.read_batches(spark, os.path.join(root, "results"), schemas.RESULT).unionByName(open_results),
+        "alert_rows": jobs.read_batches(spark, os.path.join(root, "alerts"), schemas.ALERT).unionByName(
+            threshold_alerts(open_results)),
         "rejected_messages": jobs.read_batches(spark, rejects_dir, REJECTED),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")

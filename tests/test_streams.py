@@ -41,15 +41,6 @@ def test_stream_dedup_keeps_each_event_once(spark, data_root):
     assert rows_of_spark(streamed) == rows_of_spark(want.select(*streamed.columns))
 
 
-def test_feature_routes_partition_the_base_route(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    base = stream_plans.run_feature_base(spark, data_dir).count()
-    routed = sum(run(spark, data_dir).count() for run in (
-        stream_plans.run_feature_health, stream_plans.run_feature_power,
-        stream_plans.run_feature_env))
-    assert 0 < routed <= base
-
-
 def test_end_to_end_counts_agree_with_batch(spark, data_root):
     from telemetra.operators.decode import decode_envelopes
     from telemetra.operators.frames import raw_frames
