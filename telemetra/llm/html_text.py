@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,12 +22,14 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements whose contents are never text of the page.
 _SILENT = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "select",
-           "textarea", "button", "title", "math", "audio", "video"}
+           "textarea", "button", "title", "annotation", "annotation-xml", "audio", "video"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that run within a line of text and do not end a block.
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font",
            "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-           "time", "tt", "u", "var"}
+           "time", "tt", "u", "var", "math", "menclose", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mphantom", "mroot",
+           "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder",
+           "munderover", "semantics"}
 _BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "header", "dialog"}
 _CONTENT_TAGS = {"article", "main"}
 _BOILERPLATE_NAMES = {
@@ -41,58 +44,80 @@ _PURPOSE, _PLACE, _LINKS, _LONG, _SHORT, _NEIGHBOUR = 9000, 4000, 3000, 1500, -1
 @dataclass
 class Block:
     text: str
-    parents: tuple[int, ...]
+    element: int  # the element it is in
+    depth: int  # how many elements it is in
+    shared: int  # how many of them the block before is in too
     evidence: int  # above 0: content
     edges: dict[int, int] = field(default_factory=dict)
 
 
-def _purpose_of(tag: str, attributes: str) -> tuple[int, bool]:
-    """What the element's tag says of its text, and whether its names speak of boilerplate."""
+def _purpose_of(tag: str, attributes: str, in_content: bool = False) -> tuple[int, bool]:
+    """What the element's tag says of its text, and whether its names speak of boilerplate.
+
+    The header of an article, or of what stands in one, has its title.
+    """
+    expected = {"header"} if in_content else set()
     named = bool(attributes) and tag not in {"html", "body"} and any(
-        w.lower() in _BOILERPLATE_NAMES for value in _NAMES.findall(attributes) for w in _WORD.findall(value))
-    return _PLACE * (tag in _CONTENT_TAGS) - _PURPOSE * (tag in _BOILERPLATE_TAGS), named
+        w.lower() in _BOILERPLATE_NAMES - expected for value in _NAMES.findall(attributes) for w in _WORD.findall(value))
+    return _PLACE * (tag in _CONTENT_TAGS) - _PURPOSE * (tag in _BOILERPLATE_TAGS - expected), named
 
 
-def _weigh_names(blocks: list[Block], named: dict[int, bool]) -> None:
+def _weigh_names(blocks: list[Block], above: list[int], named: dict[int, bool]) -> None:
     """Hold the names of elements against the text in them, the less the more of the page's text they hold.
 
     An element with half of the text is no surroundings, whatever it is called.  ``named`` has the elements with such
-    names (true), and articles without one (false), which outweigh the names around them.
+    names (true), and articles without one (false), which outweigh the names around them.  ``above`` has the
+    parent of each element, which has a lower number.
     """
-    held = dict.fromkeys(named, 0)
+    held, against = [0] * len(above), [0] * len(above)
     for block in blocks:
-        for parent in block.parents:
-            if parent in held:
-                held[parent] += len(block.text)
-    total = sum(len(b.text) for b in blocks)
+        held[block.element] += len(block.text)
+    for element in range(len(above) - 1, 0, -1):
+        held[above[element]] += held[element]
+    for element in range(1, len(above)):
+        if named.get(element, True):
+            against[element] = against[above[element]]
+        if named.get(element) and held[element]:
+            against[element] += max(0, _PURPOSE - 2 * _PURPOSE * held[element] // held[0])
     for block in blocks:
-        against = 0
-        for parent in block.parents:
-            if parent in named:
-                against = against + max(0, _PURPOSE - 2 * _PURPOSE * held[parent] // total) if named[parent] else 0
-        block.evidence -= against
+        block.evidence -= against[block.element]
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The page's blocks of text in order, with white space inside them turned into single spaces."""
+def blocks_of(page: str) -> tuple[list[Block], list[int]]:
+    """The page's blocks of text in order, with white space inside them as single spaces, and each element's parent."""
     blocks: list[Block] = []
     named: dict[int, bool] = {}
-    open_: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, number, evidence with that of all parents
+    open_: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]  # tag, number, evidence of it all, in an article
+    above, counts = [0], Counter()
     parts: list[str] = []
-    linked = in_link = at = number = 0
+    linked = in_link = at = shared = 0
     silent = re.compile("")
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, shared
         text = " ".join("".join(parts).split())
         if text:
             evidence = open_[-1][2] + (_LONG if len(text) >= 60 else _SHORT)
             if 2 * linked > len(text):
                 evidence -= _LINKS
-            blocks.append(Block(text, tuple(n for _, n, _ in open_), evidence))
+            blocks.append(Block(text, open_[-1][1], len(open_), shared, evidence))
+            shared = len(open_)
         parts.clear()
         linked = 0
 
+    def enter(tag: str, purpose: int = 0) -> int:
+        above.append(open_[-1][1])
+        counts[tag] += 1
+        open_.append((tag, len(above) - 1, open_[-1][2] + purpose, open_[-1][3] or tag in _CONTENT_TAGS))
+        return len(above) - 1
+
+    def leave() -> str:
+        nonlocal shared
+        tag = open_.pop()[0]
+        counts[tag] -= 1
+        shared = min(shared, len(open_))
+        return tag
+
     while at < len(page):
         found = _MARKUP.search(page, at)
         raw = page[at:found.start() if found else len(page)]
@@ -117,54 +142,56 @@ def blocks_of(page: str) -> list[Block]:
             if not closing and _purpose_of(tag, found[3])[1]:
                 # An inline element with a purpose of its own, such as a marked advert, is a block.
                 end_block()
-                open_.append((tag, number := number + 1, open_[-1][2]))
-                named[number] = True
+                named[enter(tag)] = True
             elif closing and open_[-1][0] == tag:
                 end_block()
-                open_.pop()
+                leave()
         elif tag in _VOID:
             parts.append(" ")
             if tag == "hr":
                 end_block()
         elif closing:
             end_block()
-            place = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
-            if place:
-                del open_[place:]
+            while counts[tag] and leave() != tag:
+                pass
         else:
             end_block()
             while open_[-1][0] == "p" or open_[-1][0] == tag and tag in {"li", "tr", "td", "th", "dt", "dd", "option"}:
-                open_.pop()
-            purpose, by_name = _purpose_of(tag, found[3])
-            open_.append((tag, number := number + 1, open_[-1][2] + purpose))
+                leave()
+            purpose, by_name = _purpose_of(tag, found[3], open_[-1][3])
+            element = enter(tag, purpose)
             if purpose >= 0 and (by_name or purpose):
-                named[number] = by_name
+                named[element] = by_name
     end_block()
-    _weigh_names(blocks, named)
-    return blocks
+    _weigh_names(blocks, above, named)
+    return blocks, above
 
 
-def _join_neighbours(blocks: list[Block]) -> None:
+def _join_neighbours(blocks: list[Block], above: list[int]) -> None:
     """Link blocks that follow each other, the more the deeper the element both are in, and siblings.
 
     Clear boilerplate is linked weakly, and the blocks around it are linked too: an advert says little about the
     paragraphs beside it and does not part them.
     """
     last_in: dict[int, int] = {}
-    before = -1
+    before, shared_before = -1, 0
     for i, block in enumerate(blocks):
-        near = {j for j in (before, i - 1) if j >= 0}
-        near |= {last_in[block.parents[-2]]} if len(block.parents) > 1 and block.parents[-2] in last_in else set()
-        for j in near:
-            shared = sum(a == b for a, b in zip(block.parents, blocks[j].parents))
-            apart = len(block.parents) + len(blocks[j].parents) - 2 * shared
-            clear = min(block.evidence, blocks[j].evidence) < -_LINKS
-            block.edges[j] = blocks[j].edges[i] = _NEIGHBOUR * 2 // (1 + apart) // (8 if clear else 1)
+        shared_before = min(shared_before, block.shared)
+        near = {i - 1: block.shared, before: shared_before}
+        family = above[block.element] if block.depth > 1 else -1
+        if family in last_in:
+            sibling = last_in[family]
+            near[sibling] = block.depth - (blocks[sibling].element != block.element)
+        for j, shared in near.items():
+            if j >= 0:
+                apart = block.depth + blocks[j].depth - 2 * shared
+                clear = min(block.evidence, blocks[j].evidence) < -_LINKS
+                block.edges[j] = blocks[j].edges[i] = _NEIGHBOUR * 2 // (1 + apart) // (8 if clear else 1)
         if block.evidence < -_LINKS:
             continue
-        if len(block.parents) > 1:
-            last_in[block.parents[-2]] = i
-        before = i
+        if family >= 0:
+            last_in[family] = i
+        before, shared_before = i, block.depth
 
 
 def minimum_cut(evidence: list[int], edges: list[dict[int, int]]) -> list[bool]:
@@ -204,8 +231,8 @@ def minimum_cut(evidence: list[int], edges: list[dict[int, int]]) -> list[bool]:
 
 def main_text(page: str | None) -> str:
     """The page's main text, one line for each block; empty if there is none."""
-    blocks = blocks_of(page or "")
-    _join_neighbours(blocks)
+    blocks, above = blocks_of(page or "")
+    _join_neighbours(blocks, above)
     kept = minimum_cut([b.evidence for b in blocks], [b.edges for b in blocks])
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 

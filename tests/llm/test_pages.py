@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,24 @@ def test_names_of_wrappers_do_not_cost_the_article():
     assert main_text(short).count("café") == 4 and "Terms" not in main_text(short)
 
 
+def test_titles_and_formulas_stay():
+    """A made-up article with a header of its own and a formula, under the header of the site."""
+    story = "<p>A long paragraph about the root of two, which no fraction equals, as was known early on.</p>" * 3
+    formula = "<math><msqrt><mn>2</mn></msqrt><mo>≠</mo><mi>p</mi><annotation>\\sqrt 2</annotation></math>"
+    page = (f'<body><header><p>The Daily Root</p></header><article><header class="entry-header"><h1>On roots</h1></header>'
+            f"{story}<p>So {formula} holds for every fraction there is.</p><nav>Next story</nav></article></body>")
+    text = main_text(page)
+    assert text.startswith("On roots\n") and "So 2≠p holds" in text
+    assert "Daily" not in text and "Next" not in text and "sqrt" not in text
+
+
+def test_time_grows_with_the_page_alone():
+    for unclosed in ("<div>some text ", "<p>some text</q></b></div></section>"):
+        start = time.process_time()
+        assert main_text("<article>" + unclosed * (2_000_000 // len(unclosed))).startswith("some text")
+        assert time.process_time() - start < 60
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (None, "u", "<p"), (4, "u", "<article>a &am b &amp c<br>d" + "<div>" * 3000),
              (5, "u", "<script>never closed"), (6, "u", "<article>" + "<p>word</p>" * 20000), (1, "u", None)]
