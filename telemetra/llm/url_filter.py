@@ -17,6 +17,10 @@ FEATURES = ["url_length", "host_length", "path_depth", "host_labels", "digit_rat
             "parameters", "suffix_block_rate", "suffix_share"]
 
 
+# So many URLs with the usual verdicts are added to each suffix.
+_USUAL = 20
+
+
 @dataclass(frozen=True)
 class Rule:
     """``place`` is a host and the beginning of a path; it covers the host's subdomains too."""
@@ -70,16 +74,20 @@ def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 def train_url_model(labelled: DataFrame, sample_rows: int = 20000,
                     trees: int = 10) -> tuple[GBTClassificationModel | None, DataFrame]:
-    """Fit boosted trees on ``labelled(url, host, path, verdict)``; also returns the suffix statistics.
+    """Fit boosted trees on ``labelled(url, host, path, rule, verdict)``; also returns the suffix statistics.
 
-    The statistics cover all labelled URLs; the trees are fitted on at most ``sample_rows``, chosen by their hash.
+    The statistics cover all labelled URLs, and lean to the usual share of blocked ones where a suffix has few.  A suffix
+    whose labels all come from one rule has none: they tell of that rule, not of the suffix. the trees are fitted on at most ``sample_rows``, chosen by their hash.
     Without examples of both verdicts there is no model.
     """
-    examples = labelled.select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
+    examples = labelled.select("url", "host", "path", "rule", (F.col("verdict") == "block").cast("double").alias("label"))
     sample = examples.orderBy(F.xxhash64("url"), "url").limit(sample_rows).persist()
     total, kinds = examples.count(), sample.agg(F.count_distinct("label")).first()[0]
+    usual = examples.agg(F.avg("label")).first()[0]
     suffixes = examples.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
-        F.avg("label").alias("suffix_block_rate"), (F.count("*") / F.lit(max(total, 1))).alias("suffix_share"))
+        ((F.sum("label") + _USUAL * F.lit(usual)) / (F.count("*") + _USUAL)).alias("suffix_block_rate"),
+        (F.count("*") / F.lit(max(total, 1))).alias("suffix_share"), F.count_distinct("rule").alias("rules")).where(
+        "rules > 1").drop("rules")
     suffixes = broadcast_if_small(stored(suffixes, "suffixes"), SMALL_BYTES)
     if kinds < 2:
         return None, suffixes

@@ -112,10 +112,13 @@ def test_trees_learn_from_labelled_urls(spark):
 
 
 def test_suffix_statistics_cover_all_labelled_urls(spark):
-    rows = [(f"http://a.s{i}/{j}", f"a.s{i}", f"/{j}", "block" if i % 2 else "allow") for i in range(30) for j in range(2)]
-    labelled = spark.createDataFrame(rows, "url string, host string, path string, verdict string")
+    rows = [(f"http://a.s{i}/{j}", f"a.s{i}", f"/{j}", f"{j}", "block" if i % 2 else "allow") for i in range(30) for j in range(2)]
+    rows += [("http://one.rule/", "one.rule", "/", "rule/", "block"), ("http://two.rule/", "two.rule", "/", "rule/", "block")]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, rule string, verdict string")
     _, suffixes = train_url_model(labelled, sample_rows=10, trees=1)
-    assert {r.suffix: r.suffix_block_rate for r in suffixes.collect()} == {f"s{i}": i % 2 for i in range(30)}
+    usual = 20 * 32 / 62
+    got = {r.suffix: round(r.suffix_block_rate, 9) for r in suffixes.collect()}
+    assert got == {f"s{i}": round((2 * (i % 2) + usual) / 22, 9) for i in range(30)}
 
 
 def test_held_out_languages(spark, data_root):
