@@ -191,10 +191,13 @@ class Learner:
         return np.full((_INPUTS, 8), 0.3)
 
     def learn(self, column: pa.Array) -> None:
-        reading = read_texts(column)
-        _, after = mix_votes(reading, votes_of(self.counts), self.weights, self.counts)
-        self.weights = np.average(after.astype(float), axis=1, weights=reading.lengths)
-        self.read += int(reading.lengths.sum())
+        """Learn from texts; the very first ones in parts that double, as empty tables teach the weights nothing."""
+        stops = sorted({len(column) >> k for k in range(0 if self.read else 6, -1, -1)} - {0})
+        for start, stop in zip([0, *stops], stops):
+            reading = read_texts(column[start:stop])
+            _, after = mix_votes(reading, votes_of(self.counts), self.weights, self.counts)
+            self.weights = np.average(after.astype(float), axis=1, weights=reading.lengths)
+            self.read += int(reading.lengths.sum())
 
     def parts(self) -> Iterator[tuple[int, bytes]]:
         """Blocks of counts by number, without empty ones, and as block -1 the weights times the bytes read."""

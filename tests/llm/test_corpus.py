@@ -111,3 +111,18 @@ def test_pipeline_without_documents(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     none.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_repeated_rows_are_kept_once(spark):
+    texts = ["a b c d e f g", "a b c d e f g", "quite another text of eight words here", None, ""]
+    rows = [(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)] + [(None, "no id", "en", "s", 5)] * 2
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string, lang string, source string, n_chars int")
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(r.doc_id for r in got.where("doc_id IS NOT NULL").collect()) == [0, 2, 3, 4]
+    assert got.columns == docs.columns and got.where("doc_id IS NULL").count() == 2
+
+
+def test_weights_learn_from_one_small_portion():
+    learner = Learner()
+    learner.learn(pa.array([f"the cat sat on the mat with another cat {i % 7}" for i in range(400)]))
+    assert (abs(learner.weights - Learner.first_weights())[:4] > 0.001).any(axis=1).all()
