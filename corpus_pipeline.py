@@ -31,11 +31,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word n-grams, keep the one with the smallest doc_id."""
+    """Of documents that share four fifths of their five-word n-grams, keep the one with the smallest doc_id.
+
+    A row that stands more than once is kept once.  Documents without an id or without words are near no other.
+    """
     ship_package(spark)
     groups = jaccard_components(docs, words=5, percent=80)
     others = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "others")
-    return docs.join(broadcast_if_small(others, SMALL_BYTES), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(broadcast_if_small(others, SMALL_BYTES), "doc_id", "left_anti").select(*docs.columns)
+    # Only rows with a repeated id are compared whole.
+    again = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    again = broadcast_if_small(again, SMALL_BYTES)
+    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").distinct())
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
