@@ -27,7 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Parts pre-tokens that share a queue; stands for no byte.
 _MARK = "\u0100"
 # Characters encoded together, and bytes of pre-tokens kept with their ids before a new start.
-_WINDOW, _REMEMBERED = 1 << 21, 64 << 20
+_WINDOW, _REMEMBERED = 1 << 21, 80 << 20
 
 
 def _members(character_class: str, stop: int) -> str:
@@ -164,7 +164,7 @@ class RankedBytes:
         if self._known_size > _REMEMBERED:
             self.known.clear()
             self._known_size = 0
-        self._learn({word for _, words in window for word in words} - self.known.keys())
+        self._learn(set().union(*(words for _, words in window)).difference(self.known))
         for text, words in window:
             ids[text] += b"".join(map(self.known.__getitem__, words))
 
