@@ -13,6 +13,7 @@ from telemetra.functions.text import any_contains_ci
 from telemetra.operators import history
 from telemetra.operators.dedup import latest_by_key
 from telemetra.operators.tables import SESSION_NATURAL_KEY, WINDOW_NATURAL_KEY
+from telemetra.plans.tables import history_search_report
 from telemetra.sources.tables import read_table
 
 from .reference import rows_of_spark
@@ -62,3 +63,19 @@ def test_times_do_not_depend_on_the_time_zone_of_this_machine(spark, monkeypatch
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+@pytest.mark.parametrize("search,limit", [("HUB-5a1f", "50"), ("", "35")])
+def test_search_of_all_tables_merges_the_newest_of_each(spark, data_root, search, limit):
+    data_dir = os.path.join(data_root, "sf0.01")
+    merged = history_search_report(spark, data_dir, search=search, limit=limit).orderBy("position").collect()
+    assert [r.position for r in merged] == list(range(1, len(merged) + 1))
+    assert all(a.timestamp >= b.timestamp for a, b in zip(merged, merged[1:]))
+    found = 0
+    for topic in ("rawframes", "session-features", "inference-results", "inference-alerts", "env-features", "power-features"):
+        own = history_search_report(spark, data_dir, topic, search, limit).orderBy("position").collect()
+        kept = [r.id for r in merged if r.topic == topic]
+        assert kept == [r.id for r in own[:len(kept)]]
+        assert all(r.timestamp <= merged[-1].timestamp for r in own[len(kept):])
+        found += len(own)
+    assert len(merged) == min(int(limit), found)
