@@ -40,6 +40,41 @@ def test_rows_of_numbers_stay(spark):
     assert got == {1: rows[0][1], 2: rows[1][1], 3: "other"}
 
 
+def test_short_lines_with_a_variable_word(spark):
+    """Made-up bylines and statements: three documents make a template of lines that differ, two do not."""
+    posted, sold = "Posted by {} in News", "In {} the company sold {} million cars in Europe"
+    rows = [(1, posted.format("Alice") + "\n" + sold.format(2021, 45)), (2, posted.format("Bob") + "\nown"),
+            (3, sold.format(2020, 44) + "\n" + posted.format("Carol")), (4, "Posted on Monday in News")]
+    got = dict(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {1: rows[0][1], 2: "own", 3: sold.format(2020, 44), 4: rows[3][1]}
+
+
+def test_short_templates_equal_plain_comparison(spark):
+    """Made-up lines of few different words, so that many are alike, against templates spelled out one by one."""
+    pick = random.Random(3)
+    line = lambda: " ".join(pick.choices(["a", "b", "c", "7", "88"], [4, 4, 2, 1, 1], k=pick.randint(0, 7)))
+    rows = [(i, "\n".join(line() for _ in range(6))) for i in range(60)]
+    equal, alike = {}, {}
+
+    def templates(text):
+        words = text.split()
+        masked = ["*" if w.isdigit() else w for w in words]
+        fixed, enough = len(words) - masked.count("*"), max(2, (len(words) + 1) // 2)
+        out = {tuple(masked)} if fixed >= enough and fixed < len(words) else set()
+        return out | {(*masked[:i], "*", *masked[i + 1:]) for i in range(2, len(words))
+                      if masked[i] != "*" and fixed - 1 >= max(enough, 3)}
+
+    for doc, text in rows:
+        for own in filter(None, text.split("\n")):
+            equal.setdefault(own, set()).add(doc)
+            for template in templates(own):
+                alike.setdefault(template, set()).add(doc)
+    want = {doc: "\n".join(own for own in text.split("\n") if not own or (
+        doc == min(equal[own]) and not any(len(alike[t]) >= 3 and doc > min(alike[t]) for t in templates(own))))
+        for doc, text in rows}
+    assert dict(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == want
+
+
 def test_short_lines_repeat(spark):
     """Made-up menu lines, and one without spaces between its words."""
     rows = [(1, "Read more\n今日は天気がいいですね"), (2, "Read more\n今日は天気がいいですね\nnew"), (3, "Read less\n\nRead more")]
