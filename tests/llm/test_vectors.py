@@ -5,7 +5,8 @@ import os
 import numpy as np
 import pytest
 
-from telemetra.llm.embedding_dedup import near_duplicate_vectors
+from telemetra.llm import embedding_dedup
+from telemetra.llm.embedding_dedup import near_duplicate_vectors, tables_and_hashes
 from telemetra.llm.queries import deduplicated_vectors, nearest_vectors
 from telemetra.llm.topk_search import nearest_by_inner_product
 
@@ -76,3 +77,17 @@ def test_recall_on_a_table(spark, data_root):
 def test_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(none).count() == nearest_by_inner_product(none).count() == 0
+
+
+def test_more_vectors_take_more_projections(spark, monkeypatch):
+    """As many projections as for a far larger table find the same links."""
+    rows = odd_rows(4)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    before = {r.vec_id: r for r in near_duplicate_vectors(docs).collect()}
+    few, many = tables_and_hashes(len(rows)), tables_and_hashes(10**9)
+    assert few[0] < many[0] and few[1] < many[1]
+    monkeypatch.setattr(embedding_dedup, "FEW_VECTORS", 1)
+    after = {r.vec_id: r for r in near_duplicate_vectors(docs).collect()}
+    links = sum(r.n_links for r in before.values())
+    assert abs(sum(r.n_links for r in after.values()) - links) <= 0.03 * links
+    assert np.mean([after[i].component_id == r.component_id for i, r in before.items()]) > 0.97
