@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra import schemas
+from telemetra.functions.core import computed_once
 from telemetra.functions.jsonrec import object_doc, parse_record
 from telemetra.functions.text import BASE64_PATTERN
 from telemetra.operators.decode import json_envelope_fields
@@ -23,11 +24,20 @@ from telemetra.streaming.jobs import JobRun
 ENVELOPE_COLUMNS = [f.name for f in schemas.ENVELOPE.fields]
 
 
-def parse_spool_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(envelopes, invalid lines with file and reason) from ``value, file`` rows."""
-    doc = object_doc(F.col("value"))
-    valid, reason, values = parse_record(doc, json_envelope_fields())
-    staged = lines.select("file", "value", valid.alias("_ok"), reason.alias("_why"), *values)
+def read_spool_lines(lines: DataFrame) -> DataFrame:
+    """Add to ``value, file`` rows the fields of each line's record, which is parsed once, and whether it is valid."""
+    def read(doc: Column) -> Column:
+        valid, reason, values = parse_record(doc, json_envelope_fields())
+        return F.struct(valid.alias("_ok"), reason.alias("_why"), *values)
+
+    record = computed_once(object_doc(F.col("value")), read)
+    # Later filters refer to an exploded record and do not repeat it.
+    return lines.select("file", "value", F.explode(F.array(record)).alias("_record")).select(
+        "file", "value", "_record.*")
+
+
+def split_spool_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(envelopes, invalid lines with file and reason) from what ``read_spool_lines`` returns."""
     b64_ok = F.coalesce(F.col("payload_b64").rlike(BASE64_PATTERN), F.lit(False))
     good = staged.filter(F.col("_ok") & b64_ok).select(
         *[c for c in ENVELOPE_COLUMNS if c != "payload"],
@@ -48,9 +58,11 @@ def start_backlog_load(spark: SparkSession, spool_dir: str, out_root: str,
     bad_dir = os.path.join(out_root, "invalid_lines")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_spool_lines(batch)
+        staged = read_spool_lines(batch).persist()
+        good, bad = split_spool_lines(staged)
         good.write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
         bad.write.mode("overwrite").parquet(batch_path(bad_dir, batch_id))
+        staged.unpersist()
 
     query = (lines.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(**(trigger or {"availableNow": True}))

@@ -60,3 +60,16 @@ def test_sessions_ignore_order_and_partitioning(spark, rows, parts):
     b = session_features(shuffled)
     assert rows_of_spark(a) == rows_of_spark(b)
     assert sum(r["count"] for r in a.collect()) == len(data)
+
+
+def test_spool_lines_are_parsed_once(spark):
+    """Made-up spool lines: a record's text is not parsed again for each of its fields."""
+    from telemetra.sources.backlog import read_spool_lines, split_spool_lines
+    fields = ("event_id", "schema_version", "event_type", "device_id", "sensor_type", "session_id")
+    line = "{" + "".join(f'"{f}":"x",' for f in fields) + '"sensor_timestamp_ms":1,"ingest_timestamp_ms":2,"payload_b64":"%s"}'
+    lines = spark.createDataFrame([(line % "AAE=", "a"), (line % "!", "b"), ("no", "c")], "value string, file string")
+    good, bad = split_spool_lines(read_spool_lines(lines))
+    assert [bytes(r.payload) for r in good.collect()] == [b"\x00\x01"]
+    assert {(r.file, r.reason) for r in bad.collect()} == {("b", "payload_b64 is not valid base64"), ("c", "not a JSON object")}
+    for df in good, bad:
+        assert 1 <= df._jdf.queryExecution().optimizedPlan().toString().count("end-of-text") <= 8
