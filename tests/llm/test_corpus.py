@@ -161,3 +161,13 @@ def test_weights_learn_from_one_small_portion():
     learner = Learner()
     learner.learn(pa.array([f"the cat sat on the mat with another cat {i % 7}" for i in range(400)]))
     assert (abs(learner.weights - Learner.first_weights())[:4] > 0.001).any(axis=1).all()
+
+
+def test_votes_follow_the_counts():
+    """Every half byte is counted once in each table, and votes are renewed wherever counts have changed."""
+    texts = ["the cat sat on the mat", "", None, "another text " * 9, "é" * 40] * 30
+    learner = Learner()
+    for _ in range(3):
+        learner.learn(pa.array(texts))
+    assert learner.counts.sum() == 3 * 4 * 2 * sum(len((t or "").encode()) + 1 for t in texts)
+    assert (learner.votes == votes_of(learner.counts)).all()
