@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from telemetra.llm.line_templates import drop_repeated_lines
-from telemetra.llm.mixing_lm import Learner, mix_votes, read_texts, score_documents, votes_of
+from telemetra.llm.mixing_lm import _FIRST_CELL, Learner, Model, _score, mix_votes, read_texts, score_documents, votes_of
 
 LONG = "the quick brown fox jumps over the lazy dog while {} {} sleep under old trees near the river"
 
@@ -116,6 +116,39 @@ def test_mixing_is_a_probability():
     assert np.allclose(chance(["toe", "ten and more " * 9, None]), [chance([t])[0] for t in ("toe", "ten and more " * 9, "")])
 
 
+def test_votes_equal_plain_log_odds():
+    counts = np.random.default_rng(4).integers(0, 9, (50, 16)) ** np.arange(1, 17)[::-1].clip(1, 6)
+    for row, votes in zip(counts, votes_of(counts.ravel()).view(np.int8).reshape(50, 16, 4)):
+        for value in range(16):
+            for bit in range(4):
+                size = 8 >> bit
+                start = value // size * size
+                came, other = row[start:start + size].sum(), row[start ^ size:][:size].sum()
+                odds = 8 * math.log((came + 0.1) / (other + 0.1))
+                assert abs(votes[value, bit] - max(-127, min(127, odds))) < 0.501
+
+
+def test_repeated_words_are_looked_up_once():
+    class Counting(Model):
+        sizes = []
+
+        def base(self, counts):
+            self.sizes.append(np.size(counts))
+            return super().base(counts)
+
+    hashes = np.zeros(0, np.uint64)
+    votes, weights = np.zeros(_FIRST_CELL[-1], np.uint32), Learner.first_weights()
+    batch = pa.record_batch({"row": [0], "doc_id": [7], "text": ["tea ten " * 500], "held_out": [True]})
+    first = lambda model: list(_score(iter([batch]), type("Shared", (), {"value": model})))
+    rare = first(Counting(votes, weights, hashes, hashes.astype(int), 9, 3, 1))[1].column("word").to_numpy().view(np.uint64)
+    assert len(rare) == 1000
+    Counting.sizes.clear()
+    whole, rest = first(Counting(votes, weights, np.unique(rare), np.array([5, 3]), 9, 2, 1))
+    assert sum(Counting.sizes) == 3 and rest.num_rows == 0
+    expected = 500 * (math.log10(5.5 / 10.5) + math.log10(3.5 / 10.5)) + math.log10(1.5 / 10.5)
+    assert math.isclose(whole.column("base")[0].as_py(), expected)
+
+
 def test_words_before_a_word_count(spark):
     """Made-up pairs of rare words: each second word is foretold by the first, however many pairs there are."""
     pick = random.Random(5)
